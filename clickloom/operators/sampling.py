@@ -4,8 +4,9 @@ Each day has a budget of sessions (100 by default) shared among its hours
 in proportion to traffic: an hour with ``h`` joined rows in a day with ``d``
 gets ``min(h, floor(h / d * budget))``, computed in double precision, and
 remainders are not handed out. Within an hour, rows are drawn in the order
-of ``md5('<seed>:' || session_id)``, then ``session_id``, so the sample is
-the same on every run and every engine.
+of ``md5('<seed>:' || session_id)``, then ``session_id`` (then the profile
+columns, for a session joined to a user listed twice), so the sample is the
+same on every run, partitioning and engine.
 
 Scale: the hourly counts are an aggregate of at most 24 rows a day. The draw
 is a per-hour top-k; the literal ``rank <= budget`` filter lets Spark keep
@@ -57,9 +58,15 @@ def hourly_quota(joined: DataFrame, per_day: int = DAILY_BUDGET) -> DataFrame:
     )
 
 
-def _draw_order(seed: int):
+# Columns that separate the rows of one session joined to a user listed
+# twice, so that even those ties are drawn the same way on every run.
+_TIE_BREAK = ["age", "city", "sex", "professional"]
+
+
+def _draw_order(seed: int, columns: list[str]):
     key = F.md5(F.concat(F.lit(f"{seed}:"), F.col("session_id")))
-    return [key, F.col("session_id")]
+    ties = [F.col(c).asc_nulls_first() for c in _TIE_BREAK if c in columns]
+    return [key, F.col("session_id"), *ties]
 
 
 def sample_sessions(
@@ -74,7 +81,7 @@ def sample_sessions(
     the caller already holds ``hourly_quota(joined, per_day)``.
     """
     quota = hourly_quota(joined, per_day) if quota is None else quota
-    w = Window.partitionBy("hour").orderBy(*_draw_order(seed))
+    w = Window.partitionBy("hour").orderBy(*_draw_order(seed, joined.columns))
     ranked = _timed(joined).withColumn("_rank", F.row_number().over(w))
     # Literal bound first: lets the planner cut each hour to `per_day` rows per task.
     bounded = ranked.filter(F.col("_rank") <= F.lit(per_day))

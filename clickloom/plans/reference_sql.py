@@ -1,0 +1,17 @@
+"""DuckDB reference SQL for the jobs whose results can be stated exactly.
+
+Each ``sql/<job>.sql`` file computes, over the input tables registered as
+views under their own names, the rows the job of the same name returns.
+Tests run both and compare the results as multisets.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> DuckDB SQL text."""
+    return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -42,6 +42,10 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
 
 _ARRIVAL = "__arrival"
 
+# Landed files end each line with a bare line feed, and readers split on it
+# alone, so a carriage return at the end of a raw line survives the round trip.
+LINE_SEP = "\n"
+
 
 def dedupe_feed(feed: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Keep one row per ``(feed_partition, record_offset)``.
@@ -111,6 +115,7 @@ def land_logs(
         .writeStream.format("text")
         .outputMode("append")
         .partitionBy("topic", "dt")
+        .option("lineSep", LINE_SEP)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
     )
@@ -130,7 +135,7 @@ LANDED_SCHEMA = T.StructType(
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """Landed lines read back (committed files only): ``topic``, ``dt``, ``line``."""
-    landed = spark.read.schema(LANDED_SCHEMA).text(path)
+    landed = spark.read.schema(LANDED_SCHEMA).option("lineSep", LINE_SEP).text(path)
     return landed.select("topic", "dt", F.col("value").alias("line"))
 
 
