@@ -22,7 +22,10 @@ _HOURS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}\z"
 # labels a bucket of that grain.
 GRAIN_LABEL_LENGTH = {"second": 19, "minute": 16, "hour": 13, "day": 10, "month": 7}
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _cast_ntz(text: Column) -> Column:
@@ -49,7 +52,17 @@ def parse_flexible_time(col: Column) -> Column:
 
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, read as UTC."""
-    return F.timestamp_diff("MILLISECOND", _EPOCH, ts)
+    return F.timestamp_diff("MILLISECOND", _epoch(), ts)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, read as UTC."""
+    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+
+
+def utc_instant(ts: Column) -> Column:
+    """A zone-less UTC ``timestamp_ntz`` as a zoned timestamp, independent of the session zone."""
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

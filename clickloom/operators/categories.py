@@ -132,12 +132,13 @@ def _list_counts(actions: DataFrame, column: str, name: str) -> DataFrame:
     )
 
 
-_RANK_ORDER = [
-    F.col("clicks").desc(),
-    F.col("orders").desc(),
-    F.col("pays").desc(),
-    F.col("category_id").asc(),
-]
+def _rank_order() -> list[Column]:
+    return [
+        F.col("clicks").desc(),
+        F.col("orders").desc(),
+        F.col("pays").desc(),
+        F.col("category_id").asc(),
+    ]
 
 
 def category_ranking(stats: DataFrame) -> DataFrame:
@@ -148,7 +149,7 @@ def category_ranking(stats: DataFrame) -> DataFrame:
     category (already aggregated), so the single-partition window sorts a
     small frame.
     """
-    w = Window.orderBy(*_RANK_ORDER)
+    w = Window.orderBy(*_rank_order())
     return stats.select(
         F.row_number().over(w).alias("rank"), "category_id", "clicks", "orders", "pays"
     )
@@ -160,8 +161,8 @@ def top_categories(stats: DataFrame, n: int = 10) -> DataFrame:
     Planned as a top-k (``TakeOrderedAndProject``-style limit) so each task
     keeps only ``n`` rows before the final merge.
     """
-    top = stats.orderBy(*_RANK_ORDER).limit(n)
-    w = Window.orderBy(*_RANK_ORDER)
+    top = stats.orderBy(*_rank_order()).limit(n)
+    w = Window.orderBy(*_rank_order())
     return top.select(
         F.row_number().over(w).alias("rank"), "category_id", "clicks", "orders", "pays"
     )

@@ -23,12 +23,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.lines import topic_of, valid_log_line
-from clickloom.functions.times import local_day
+from clickloom.functions.times import local_day, utc_instant
 from clickloom.operators.logs import flatten_event_logs, start_log_table
 from clickloom.schemas import EVENT_TOPIC, FEED_SCHEMA, START_TOPIC
 
 ARRIVAL_ZONE = "Asia/Shanghai"
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 FEED_KEY = ["feed_partition", "record_offset"]
 
 
@@ -55,8 +54,7 @@ def dedupe_feed(feed: DataFrame, delay: str = "1 hour") -> DataFrame:
     time zone). Repeats are identical rows, so the broker time is part of
     the key and state for a record expires once the watermark passes it.
     """
-    arrival = F.timestamp_micros(F.timestamp_diff("MICROSECOND", _EPOCH, F.col("broker_time")))
-    keyed = feed.withColumn(_ARRIVAL, arrival).withWatermark(_ARRIVAL, delay)
+    keyed = feed.withColumn(_ARRIVAL, utc_instant(F.col("broker_time"))).withWatermark(_ARRIVAL, delay)
     return keyed.dropDuplicates(FEED_KEY + [_ARRIVAL]).drop(_ARRIVAL)
 
 
