@@ -48,14 +48,29 @@ def has_member(v: Column, key: str) -> Column:
     return m.isNotNull() & ~F.is_variant_null(m)
 
 
+def int_text(t: Column) -> Column:
+    """Text holding an integer (optional minus, ASCII digits) as int, in int range; else null."""
+    return F.when(t.rlike(_INT_TEXT_RE), t.try_cast("int"))
+
+
 def member_int(v: Column, key: str) -> Column:
     """``v[key]`` as int when it is a JSON integer, or text holding one, in int range."""
-    t = member_text(v, key)
-    return F.when(t.rlike(_INT_TEXT_RE), t.try_cast("int"))
+    return int_text(member_text(v, key))
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True when ``v`` is a JSON object (a cast to an empty struct succeeds only then)."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
+def member_is_object(v: Column, key: str) -> Column:
+    """True when ``v[key]`` is a JSON object."""
+    return F.try_variant_get(v, _path(key), "struct<>").isNotNull()
+
+
+def nested_text(v: Column, key: str, field: str) -> Column:
+    """Text of ``v[key][field]`` read with one path lookup."""
+    return F.try_variant_get(v, _path(key) + _path(field)[1:], "string")
 
 
 def as_array(v: Column) -> Column:

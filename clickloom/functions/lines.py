@@ -7,8 +7,9 @@ on every record in flight.
 
 Trimming follows the classic string trim of the collector: every character
 from U+0000 to U+0020 is stripped at both ends (tabs, carriage returns and
-other control characters included). Regular expressions anchor on ``\\z`` so
-that a final line break is not silently accepted.
+other control characters included). The checks use character trims, prefix
+and suffix tests and literal splits rather than regular expressions over the
+whole line, so their cost stays a single pass over the text.
 """
 
 from __future__ import annotations
@@ -18,14 +19,20 @@ from pyspark.sql import functions as F
 
 from clickloom.schemas import EVENT_TOPIC, START_TOPIC
 
-# After trimming U+0000..U+0020, the text begins with `{` and ends with `}`.
-_BRACED_RE = r"^[\x00-\x20]*\{[\s\S]*\}[\x00-\x20]*\z"
+# The characters the collector's trim strips: U+0000 to U+0020.
+TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
-# After trailing pipes are dropped: exactly 13 ASCII digits, one pipe, then a
-# body without pipes that, trimmed, begins with `{` and ends with `}`.
-_EVENT_RE = r"^[0-9]{13}\|[\x00-\x20]*\{[^|]*\}[\x00-\x20]*\z"
+_SERVER_TIME_RE = r"^[0-9]{13}\z"
 
-_TRAILING_PIPES_RE = r"\|+\z"
+
+def _trimmed(text: Column) -> Column:
+    return F.trim(text, F.lit(TRIM_CHARS))
+
+
+def _braced(text: Column) -> Column:
+    """Trimmed text begins with `{` and ends with `}` (two characters at least)."""
+    t = _trimmed(text)
+    return t.startswith("{") & t.endswith("}") & (F.length(t) >= 2)
 
 
 def is_start_kind(line: Column) -> Column:
@@ -40,11 +47,30 @@ def is_start_kind(line: Column) -> Column:
 
 def valid_start_line(line: Column) -> Column:
     """Start-line shape: not null and, trimmed, braced. JSON is not parsed."""
-    return F.coalesce(line.rlike(_BRACED_RE), F.lit(False))
+    return F.coalesce(_braced(line), F.lit(False))
 
 
 def strip_trailing_pipes(line: Column) -> Column:
-    return F.regexp_replace(line, _TRAILING_PIPES_RE, "")
+    return F.rtrim(line, F.lit("|"))
+
+
+def _pipe_count(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit("|"), F.lit("")))
+
+
+def split_event_line(line: Column) -> tuple[Column, Column]:
+    """Server time and JSON body of an event line.
+
+    Trailing pipes are dropped and the rest must hold exactly one pipe
+    (two parts); both results are null otherwise, and for null lines. The
+    server time is returned as written, without a digit check.
+    """
+    stripped = strip_trailing_pipes(line)
+    two = _pipe_count(stripped) == 1
+    return (
+        F.when(two, F.substring_index(stripped, "|", 1)),
+        F.when(two, F.substring_index(stripped, "|", -1)),
+    )
 
 
 def valid_event_line(line: Column) -> Column:
@@ -53,7 +79,9 @@ def valid_event_line(line: Column) -> Column:
     Trailing pipes are dropped first, so ``...|{}||`` passes, while a pipe
     inside the JSON gives three parts and fails.
     """
-    return F.coalesce(strip_trailing_pipes(line).rlike(_EVENT_RE), F.lit(False))
+    server_time, body = split_event_line(line)
+    ok = server_time.rlike(_SERVER_TIME_RE) & _braced(body)
+    return F.coalesce(ok, F.lit(False))
 
 
 def valid_log_line(line: Column) -> Column:
@@ -64,15 +92,3 @@ def valid_log_line(line: Column) -> Column:
 def topic_of(line: Column) -> Column:
     """Destination topic by content: ``topic_start`` if the line contains ``start``."""
     return F.when(is_start_kind(line), F.lit(START_TOPIC)).otherwise(F.lit(EVENT_TOPIC))
-
-
-def split_event_line(line: Column) -> tuple[Column, Column]:
-    """Server time and JSON body of an event line.
-
-    Trailing pipes are dropped and the rest is split on every pipe; exactly
-    two parts are required. Both results are null otherwise (and for null
-    lines). The server time is returned as written, without a digit check.
-    """
-    parts = F.split(strip_trailing_pipes(line), r"\|")
-    two = F.size(parts) == 2
-    return F.when(two, parts.getItem(0)), F.when(two, parts.getItem(1))

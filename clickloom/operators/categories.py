@@ -14,30 +14,21 @@ from pyspark.sql import functions as F
 # A list token is an integer once spaces around it are dropped.
 _ID_TOKEN_RE = r"^ *(-?[0-9]+) *\z"
 
-_MENTION = "struct<category_id:bigint,kind:string,listed:boolean>"
-
-
 def _non_empty(text: Column) -> Column:
     return text.isNotNull() & (F.length(text) > 0)
 
 
-def _list_ids(text: Column) -> Column:
-    """Integer tokens of a comma list; other and empty tokens are skipped.
-
-    Repeated ids and ``-1`` are kept. Ids beyond bigint range are skipped.
-    """
-    tokens = F.split(F.coalesce(text, F.lit("")), ",")
-    ids = F.transform(tokens, lambda t: F.regexp_extract(t, _ID_TOKEN_RE, 1).try_cast("bigint"))
-    return F.filter(ids, lambda i: i.isNotNull())
+def _token_id(token: Column) -> Column:
+    """A list token as a category id: an integer once spaces around it are
+    dropped, within bigint range; otherwise null."""
+    return F.regexp_extract(token, _ID_TOKEN_RE, 1).try_cast("bigint")
 
 
-def _mentions(ids: Column, kind: str, listed: Column) -> Column:
-    return F.transform(
-        ids,
-        lambda i: F.struct(
-            i.alias("category_id"), F.lit(kind).alias("kind"), listed.alias("listed")
-        ),
-    )
+def _ids_from_texts(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
+    """One row per integer token of the comma lists in column ``text``."""
+    tokens = df.select(*keep, F.explode(F.split(F.col(text), ",", -1)).alias("_token"))
+    ids = tokens.select(*keep, _token_id(F.col("_token")).alias("category_id"))
+    return ids.filter(F.col("category_id").isNotNull())
 
 
 def category_mentions(actions: DataFrame) -> DataFrame:
@@ -47,22 +38,31 @@ def category_mentions(actions: DataFrame) -> DataFrame:
     order (pay) mention per integer token of a non-empty order (pay) list.
     A row's winning source is its click, else its non-empty order list,
     else its pay list; ``listed`` marks mentions from the winning source.
+
+    Each row is unfolded into its (up to three) sources with one generator
+    and each source into its ids with a second; both run in generated code.
     """
     click = F.col("click_category_id")
     has_click = click.isNotNull() & (click != F.lit(-1))
     order_text = F.col("order_category_ids")
     pay_text = F.col("pay_category_ids")
-    order_wins = ~has_click & _non_empty(order_text)
-    pay_wins = ~has_click & ~_non_empty(order_text) & _non_empty(pay_text)
-    clicks = F.when(
-        has_click, F.array(F.struct(click.alias("category_id"), F.lit("click").alias("kind"), F.lit(True).alias("listed")))
-    ).otherwise(F.array().cast(f"array<{_MENTION}>"))
-    all_mentions = F.concat(
-        clicks,
-        _mentions(_list_ids(order_text), "order", order_wins),
-        _mentions(_list_ids(pay_text), "pay", pay_wins),
+    has_order = _non_empty(order_text)
+    has_pay = _non_empty(pay_text)
+
+    def source(kind: str, present: Column, text: Column, listed: Column) -> Column:
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            F.when(present, text).alias("_ids"),
+            listed.alias("listed"),
+        )
+
+    sources = F.array(
+        source("click", has_click, click.cast("string"), F.lit(True)),
+        source("order", has_order, order_text, ~has_click),
+        source("pay", has_pay, pay_text, ~has_click & ~has_order),
     )
-    return actions.select(F.inline(all_mentions))
+    present = actions.select(F.inline(sources)).filter(F.col("_ids").isNotNull())
+    return _ids_from_texts(present, "_ids", ["kind", "listed"]).select("category_id", "kind", "listed")
 
 
 def category_stats(actions: DataFrame) -> DataFrame:
@@ -123,10 +123,9 @@ def category_pays(actions: DataFrame) -> DataFrame:
 
 
 def _list_counts(actions: DataFrame, column: str, name: str) -> DataFrame:
-    text = F.col(column)
+    lists = actions.filter(_non_empty(F.col(column)))
     return (
-        actions.filter(_non_empty(text))
-        .select(F.explode(_list_ids(text)).alias("category_id"))
+        _ids_from_texts(lists, column, [])
         .groupBy("category_id")
         .agg(F.count(F.lit(1)).alias(name))
     )

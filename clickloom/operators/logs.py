@@ -60,6 +60,17 @@ def route_logs(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.withColumn("topic", topic_of(F.col(line)))
 
 
+def keep_rows(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
+    """Project ``columns`` on the rows where ``keep`` holds, in one pass.
+
+    Written as a generator over a zero- or one-element array: the optimizer
+    cannot turn it into a filter pushed below the projection, which would
+    evaluate shared work (such as parsing a JSON text) once for the filter
+    and again for the projection.
+    """
+    return df.select(F.inline(F.when(keep, F.array(F.struct(*columns)))))
+
+
 def _event_records(lines: DataFrame, line: str, keys: list[str]) -> DataFrame:
     """Split and parse event lines once; keep lines whose JSON has an object ``cm``.
 
@@ -70,13 +81,16 @@ def _event_records(lines: DataFrame, line: str, keys: list[str]) -> DataFrame:
     parsed = lines.select(
         *_others(lines, line), server_time.alias("server_time"), J.parse(body).alias(_V)
     )
-    cm = J.member(F.col(_V), "cm")
-    keep = parsed.filter(J.is_object(cm))
-    return keep.select(
-        *_others(parsed, "server_time", _V),
-        *[J.member_text(cm, k.strip()).alias(k.strip()) for k in keys],
-        "server_time",
-        _V,
+    v = F.col(_V)
+    return keep_rows(
+        parsed,
+        J.member_is_object(v, "cm"),
+        [
+            *[F.col(c) for c in _others(parsed, "server_time", _V)],
+            *[J.nested_text(v, "cm", k.strip()).alias(k.strip()) for k in keys],
+            F.col("server_time"),
+            v,
+        ],
     )
 
 
@@ -135,10 +149,11 @@ def flatten_event_logs(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def _payload_columns(e: Column, name: str) -> list[Column]:
-    kv = J.member(e, "kv")
     cols = []
     for field, kind in EVENT_PAYLOADS[name]:
-        value = J.member_int(kv, field) if kind == "int" else J.member_text(kv, field)
+        value = J.nested_text(e, "kv", field)
+        if kind == "int":
+            value = J.int_text(value)
         cols.append(value.alias(field))
     return cols
 
@@ -178,9 +193,10 @@ def start_log_table(lines: DataFrame, line: str = "line") -> DataFrame:
     """
     kept = clean_logs(lines, line).select(*_others(lines, line), J.parse(F.col(line)).alias(_V))
     v = F.col(_V)
-    objects = kept.filter(J.is_object(v))
-    return objects.select(
-        *_others(objects, _V), *[J.member_text(v, f).alias(f) for f in START_FIELDS]
+    return keep_rows(
+        kept,
+        J.is_object(v),
+        [*[F.col(c) for c in _others(kept, _V)], *[J.member_text(v, f).alias(f) for f in START_FIELDS]],
     )
 
 
