@@ -7,9 +7,9 @@ on every record in flight.
 
 Trimming follows the classic string trim of the collector: every character
 from U+0000 to U+0020 is stripped at both ends (tabs, carriage returns and
-other control characters included). The checks use character trims, prefix
-and suffix tests and literal splits rather than regular expressions over the
-whole line, so their cost stays a single pass over the text.
+other control characters included). Each check is a single pass over the
+text: a character trim with prefix and suffix tests, or one anchored regular
+expression; splits use literal separators.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ from clickloom.schemas import EVENT_TOPIC, START_TOPIC
 # The characters the collector's trim strips: U+0000 to U+0020.
 TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
-_SERVER_TIME_RE = r"^[0-9]{13}\z"
+# After trailing pipes are dropped: exactly 13 ASCII digits, one pipe, then a
+# body without pipes that, trimmed of U+0000..U+0020, begins with `{` and
+# ends with `}`. One anchored pass over the line.
+_EVENT_RE = r"^[0-9]{13}\|[\x00-\x20]*\{[^|]*\}[\x00-\x20]*\z"
 
 
 def _trimmed(text: Column) -> Column:
@@ -79,9 +82,7 @@ def valid_event_line(line: Column) -> Column:
     Trailing pipes are dropped first, so ``...|{}||`` passes, while a pipe
     inside the JSON gives three parts and fails.
     """
-    server_time, body = split_event_line(line)
-    ok = server_time.rlike(_SERVER_TIME_RE) & _braced(body)
-    return F.coalesce(ok, F.lit(False))
+    return F.coalesce(strip_trailing_pipes(line).rlike(_EVENT_RE), F.lit(False))
 
 
 def valid_log_line(line: Column) -> Column:
