@@ -3,6 +3,7 @@ tables, one-day reruns, sequence-file archives and topic records."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,20 +23,27 @@ COMMERCE_TABLES = {
 }
 
 
-def ensure_database(spark: SparkSession, name: str) -> None:
-    """Create database ``name`` if missing, placed under the shared work folder."""
+def ensure_database(spark: SparkSession, name: str | None, prefix: str) -> str:
+    """The database to write into; created under the shared work folder if missing.
+
+    Without a name, a fresh database ``<prefix>_<id>`` is made for this run,
+    so the returned read-back stays valid whatever later runs write.
+    """
+    if name is None:
+        name = f"{prefix}_{uuid.uuid4().hex[:12]}"
     if not spark.catalog.databaseExists(name):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{work_dir(spark, name)}'")
+    return name
 
 
 def commerce_tables_replace(
-    spark: SparkSession, data_dir: str, database: str = "commerce"
+    spark: SparkSession, data_dir: str, database: str | None = None
 ) -> DataFrame:
     """Overwrite the managed action, user and product tables with the inputs.
 
     Returns ``table_name`` and ``rows`` read back from each table.
     """
-    ensure_database(spark, database)
+    database = ensure_database(spark, database, "commerce")
     counts = []
     for name, read in COMMERCE_TABLES.items():
         table = f"{database}.{name}"
@@ -59,16 +67,20 @@ def _read_raw_tables(spark: SparkSession, database: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def load_raw_logs(spark: SparkSession, data_dir: str, database: str) -> None:
-    """Daily load of both raw log tables: first day overwrites, later days append."""
-    ensure_database(spark, database)
+def load_raw_logs(spark: SparkSession, data_dir: str, database: str | None) -> str:
+    """Daily load of both raw log tables: first day overwrites, later days append.
+
+    Returns the database written.
+    """
+    database = ensure_database(spark, database, "ods")
     tables.load_daily(inputs.start_lines(spark, data_dir), f"{database}.{RAW_TABLES['start']}")
     tables.load_daily(inputs.event_lines(spark, data_dir), f"{database}.{RAW_TABLES['event']}")
+    return database
 
 
-def raw_log_daily_load(spark: SparkSession, data_dir: str, database: str = "ods") -> DataFrame:
+def raw_log_daily_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load the raw start and event lines by day; return both tables read back."""
-    load_raw_logs(spark, data_dir, database)
+    database = load_raw_logs(spark, data_dir, database)
     return _read_raw_tables(spark, database)
 
 
@@ -83,14 +95,14 @@ def rerun_day(spark: SparkSession, data_dir: str, database: str, day: str) -> No
 
 
 def raw_log_day_rerun(
-    spark: SparkSession, data_dir: str, database: str = "ods_rerun", day: str | None = None
+    spark: SparkSession, data_dir: str, database: str | None = None, day: str | None = None
 ) -> DataFrame:
     """Daily load, then reload one day twice (default: the latest day).
 
     The result equals the plain daily load: the rerun day is replaced, not
     doubled, and other days are untouched.
     """
-    load_raw_logs(spark, data_dir, database)
+    database = load_raw_logs(spark, data_dir, database)
     if day is None:
         day = inputs.start_lines(spark, data_dir).agg(F.max("dt")).first()[0]
     rerun_day(spark, data_dir, database, day)

@@ -2,11 +2,11 @@
 
 import pytest
 
-from clickloom.plans import categories, logs, sessions, sinks, streams
+from clickloom.plans import categories, logs, products, sessions, sinks, streams
 from clickloom.plans.reference_sql import parsed_columns, reference_sql
 from tests.compare import assert_same, duckdb_over
 
-MODULES = [sessions, categories, logs, sinks, streams]
+MODULES = [sessions, categories, products, logs, sinks, streams]
 REFERENCE = reference_sql()
 
 
