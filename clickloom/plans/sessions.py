@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from clickloom.operators import periods, sampling
 from clickloom.operators import sessions as S
 from clickloom.plans import inputs
-from clickloom.session import work_dir
+from clickloom.session import materialize, work_dir
+
+
+def _joined_sessions(actions: DataFrame, users: DataFrame) -> DataFrame:
+    return S.sessions_with_users(S.session_summary(actions), users)
 
 
 def _joined(spark: SparkSession, data_dir: str) -> DataFrame:
-    sessions = S.session_summary(inputs.actions(spark, data_dir))
-    return S.sessions_with_users(sessions, inputs.users(spark, data_dir))
+    return _joined_sessions(inputs.actions(spark, data_dir), inputs.users(spark, data_dir))
 
 
 def actions_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +50,13 @@ def visit_length_report(actions: DataFrame, users: DataFrame) -> tuple[DataFrame
     """Visit-length histogram over joined sessions, and the per-session tally.
 
     The tally (joined rows per session; above 1 flags a user listed twice)
-    is the side output.
+    is the side output. The session summary feeds both, so it is computed
+    once and materialized.
     """
-    sessions = S.session_summary(actions)
-    joined = S.sessions_with_users(sessions, users)
+    sessions = materialize(
+        S.session_summary(actions).select("session_id", "user_id", "visit_len"), "sessions"
+    )
+    joined = sessions.join(users.select("user_id"), "user_id")
     return S.visit_length_histogram(joined), S.session_tally(sessions, users)
 
 
@@ -74,7 +80,8 @@ def hourly_quota(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_sample_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sampling.sample_by_hour(_joined(spark, data_dir))
+    joined = materialize(_joined(spark, data_dir), "joined_sessions")
+    return sampling.sample_by_hour(joined)
 
 
 def sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +100,12 @@ def random_extract(
     per_day: int = sampling.DAILY_BUDGET,
     seed: int = sampling.SEED,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The daily proportional sample, its hourly quotas and its total size."""
-    joined = S.sessions_with_users(S.session_summary(actions), users)
+    """The daily proportional sample, its hourly quotas and its total size.
+
+    The joined sessions feed both the quotas and the draw, so they are
+    computed once and materialized.
+    """
+    joined = materialize(_joined_sessions(actions, users), "joined_sessions")
     quota = sampling.hourly_quota(joined, per_day)
     drawn = sampling.sample_sessions(joined, per_day, seed, quota).select(*SAMPLE_COLUMNS)
     return drawn, quota, sampling.sample_size(quota)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 TUNED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -51,3 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint folder for one run of ``name``."""
     return f"{checkpoint_root(spark)}/clickloom/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under a fresh work folder and read it back.
+
+    Used where one intermediate feeds several branches of a job (for
+    example the joined sessions feeding both the hourly quotas and the
+    draw): the expensive upstream shuffle runs once, and the lineage is cut
+    at a file on shared storage, so a lost executor does not recompute it.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
