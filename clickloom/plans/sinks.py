@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.lines import topic_of, valid_log_line
 from clickloom.plans import inputs
+from clickloom.schemas import RAW_LOG_SCHEMA
 from clickloom.session import work_dir
 from clickloom.sources import archive, tables
 from clickloom.sources.topics import topic_records
@@ -113,10 +114,18 @@ def raw_log_day_rerun(
 def log_archive_sequence(
     spark: SparkSession, data_dir: str, codec: str = archive.DEFAULT_CODEC
 ) -> DataFrame:
-    """Archive both raw log tables as sequence files per kind and day; read back."""
+    """Archive both raw log tables as sequence files per kind and day; read back.
+
+    The inputs are first staged partitioned by day (one pass), so each
+    day's archive job reads only its own partition.
+    """
     root = work_dir(spark, "log_archive")
-    folders = archive.archive_log_days(inputs.start_lines(spark, data_dir), root, "start", codec)
-    folders += archive.archive_log_days(inputs.event_lines(spark, data_dir), root, "event", codec)
+    folders = []
+    for kind, read in {"start": inputs.start_lines, "event": inputs.event_lines}.items():
+        staged = f"{root}/_staged_{kind}"
+        read(spark, data_dir).write.partitionBy("dt").parquet(staged)
+        by_day = spark.read.schema(RAW_LOG_SCHEMA).parquet(staged)
+        folders += archive.archive_log_days(by_day, root, kind, codec)
     return archive.read_archive(spark, folders)
 
 

@@ -20,10 +20,12 @@ def read_topics(
     topics: tuple[str, ...] = (START_TOPIC, EVENT_TOPIC),
     starting_offsets: str = "earliest",
 ) -> DataFrame:
-    """Stream both log topics as ``(topic, line, feed_partition, record_offset, broker_time)``.
+    """Stream both log topics in the collector feed's shape.
 
-    Offsets are tracked in the streaming query's checkpoint, so a restarted
-    query resumes where the last committed batch ended.
+    Columns: ``feed_partition``, ``record_offset``, ``broker_time`` (the
+    broker's timestamp as zone-less UTC), ``value`` (the line as text) and
+    ``topic``. Offsets are tracked in the streaming query's checkpoint, so a
+    restarted query resumes where the last committed batch ended.
     """
     raw = (
         spark.readStream.format("kafka")
@@ -33,11 +35,11 @@ def read_topics(
         .load()
     )
     return raw.select(
-        "topic",
-        F.col("value").cast("string").alias("line"),
         F.col("partition").alias("feed_partition"),
         F.col("offset").alias("record_offset"),
-        F.col("timestamp").alias("broker_time"),
+        F.convert_timezone(F.lit("UTC"), F.col("timestamp")).alias("broker_time"),
+        F.col("value").cast("string").alias("value"),
+        "topic",
     )
 
 

@@ -42,3 +42,18 @@ def test_activity_grains(spark):
     assert {r.bucket for r in P.activity_by_time(df, "month").collect()} == {"2025-06"}
     with pytest.raises(ValueError):
         P.activity_by_time(df, "week")
+
+
+def test_wall_clock_in_daylight_saving_gap(spark):
+    # 02:30 on 2025-03-09 does not exist in New York; as a zone-less wall-clock
+    # time it must keep its hour whatever the session zone.
+    df = spark.createDataFrame([("2025-03-09 2:30:00",)], "action_time string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [r.bucket for r in P.activity_by_time(df, "hour").collect()] == ["2025-03-09 02"]
+        r = P.normalize_times(df).first()
+        assert r.ts == datetime.datetime(2025, 3, 9, 2, 30) and r.epoch_ms == 1741487400000
+        assert P.calendar_periods(df).first().day_start == datetime.datetime(2025, 3, 9)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
