@@ -24,10 +24,6 @@ GRAIN_LABEL_LENGTH = {"second": 19, "minute": 16, "hour": 13, "day": 10, "month"
 
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def _cast_ntz(text: Column) -> Column:
     return text.try_cast("timestamp_ntz")
 
@@ -50,14 +46,30 @@ def parse_flexible_time(col: Column) -> Column:
     )
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, read as UTC.
+
+    Built from the day number and the clock fields, which do not involve the
+    session time zone (``timestamp_diff`` on zone-less values does, and
+    shifts by an hour across a daylight-saving change).
+    """
+    seconds = (
+        F.unix_date(ts.cast("date")).cast("bigint") * F.lit(86400)
+        + F.hour(ts) * F.lit(3600)
+        + F.minute(ts) * F.lit(60)
+    )
+    fraction = (F.extract(F.lit("SECOND"), ts) * F.lit(1000000)).cast("bigint")
+    return seconds * F.lit(1000000) + fraction
+
+
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, read as UTC."""
-    return F.timestamp_diff("MILLISECOND", _epoch(), ts)
+    return F.floor(epoch_micros(ts) / F.lit(1000)).cast("bigint")
 
 
-def epoch_micros(ts: Column) -> Column:
-    """Microseconds from 1970-01-01 00:00:00 to a ``timestamp_ntz``, read as UTC."""
-    return F.timestamp_diff("MICROSECOND", _epoch(), ts)
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (both ``timestamp_ntz``, second precision)."""
+    return F.floor((epoch_micros(end) - epoch_micros(start)) / F.lit(1000000)).cast("bigint")
 
 
 def utc_instant(ts: Column) -> Column:
@@ -65,11 +77,6 @@ def utc_instant(ts: Column) -> Column:
     return F.timestamp_micros(epoch_micros(ts))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Whole seconds from ``start`` to ``end`` (both ``timestamp_ntz``)."""
-    return F.timestamp_diff("SECOND", start, end)
-
-
 def time_label(ts: Column, grain: str) -> Column:
     """Zero-padded label of ``ts`` truncated to ``grain``.
 

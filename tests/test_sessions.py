@@ -88,3 +88,15 @@ def test_sample_is_stable_under_repartitioning(spark):
     a = sorted(r.session_id for r in sampling.sample_sessions(joined).collect())
     b = sorted(r.session_id for r in sampling.sample_sessions(joined.repartition(7)).collect())
     assert a == b and len(a) > 0
+
+
+def test_visit_length_is_wall_clock_across_daylight_saving(spark):
+    # Made-up session spanning the New York spring-forward hour.
+    rows = [action("d", 1, "2025-03-09 1:59:00"), action("d", 1, "2025-03-09 3:01:00")]
+    df = spark.createDataFrame(rows, ACTION_SCHEMA)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert S.session_summary(df).first().visit_len == 3720
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
