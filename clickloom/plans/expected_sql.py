@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs whose results can be stated exactly.
+"""DuckDB expected SQL for the jobs whose results can be stated exactly.
 
 Each ``sql/<job>.sql`` file computes, over the input tables registered as
 views under their own names, the rows the job of the same name returns.
@@ -14,7 +14,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL text."""
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}
 
@@ -28,6 +28,6 @@ def parsed_columns(sql: str) -> list[str]:
     return [c.strip() for c in first[len(prefix):].split(",") if c.strip()]
 
 
-def exact_reference_sql() -> dict[str, str]:
-    """The reference SQL whose results compare value for value."""
-    return {name: sql for name, sql in reference_sql().items() if not parsed_columns(sql)}
+def exact_expected_sql() -> dict[str, str]:
+    """The expected SQL whose results compare value for value."""
+    return {name: sql for name, sql in expected_sql().items() if not parsed_columns(sql)}

@@ -1,13 +1,13 @@
-"""Every job with reference SQL returns the same multiset as DuckDB."""
+"""Every job with expected SQL returns the same multiset as DuckDB."""
 
 import pytest
 
 from clickloom.plans import categories, logs, products, sessions, sinks, streams
-from clickloom.plans.reference_sql import parsed_columns, reference_sql
+from clickloom.plans.expected_sql import parsed_columns, expected_sql
 from tests.compare import assert_same, duckdb_over
 
 MODULES = [sessions, categories, products, logs, sinks, streams]
-REFERENCE = reference_sql()
+EXPECTED = expected_sql()
 
 
 def job(name):
@@ -18,18 +18,18 @@ def job(name):
     raise LookupError(name)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_matches_reference_sf001(spark, sf001, name):
-    sql = REFERENCE[name]
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_matches_expected_sf001(spark, sf001, name):
+    sql = EXPECTED[name]
     assert_same(job(name)(spark, sf001), duckdb_over(sf001), sql, parsed_columns(sql))
 
 
-ODD_SUBSET = [n for n in sorted(REFERENCE) if not n.startswith("event_table_")] + [
+ODD_SUBSET = [n for n in sorted(EXPECTED) if not n.startswith("event_table_")] + [
     "event_table_comment", "event_table_display",
 ]
 
 
 @pytest.mark.parametrize("name", ODD_SUBSET)
-def test_matches_reference_odd(spark, odd_dir, name):
-    sql = REFERENCE[name]
+def test_matches_expected_odd(spark, odd_dir, name):
+    sql = EXPECTED[name]
     assert_same(job(name)(spark, odd_dir), duckdb_over(odd_dir), sql, parsed_columns(sql))

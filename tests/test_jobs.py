@@ -1,4 +1,4 @@
-"""Jobs without exact reference SQL, checked against brute-force versions,
+"""Jobs without exact expected SQL, checked against brute-force versions,
 and zone independence of the time handling."""
 
 import collections
