@@ -231,8 +231,3 @@ def pack_event_lines(flat: DataFrame, group: list[str] | None = None) -> DataFra
         )
     )
     return envelopes.select(*group, F.concat(F.col("server_time"), F.lit("|"), body).alias("line"))
-
-
-def typed_event_tables(flat_with_variant: DataFrame) -> dict[str, DataFrame]:
-    """All eleven typed tables from one flattened frame (see ``event_table``)."""
-    return {name: event_table(flat_with_variant, name) for name in EVENT_PAYLOADS}

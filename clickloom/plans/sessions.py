@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from clickloom.operators import sessions as S
 from clickloom.plans import inputs
 from clickloom.session import materialize, work_dir
 
+LOG = logging.getLogger(__name__)
+
 
 def _joined_sessions(actions: DataFrame, users: DataFrame) -> DataFrame:
     return S.sessions_with_users(S.session_summary(actions), users)
@@ -61,9 +65,11 @@ def visit_length_report(actions: DataFrame, users: DataFrame) -> tuple[DataFrame
 
 
 def session_visit_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    histogram, _tally = visit_length_report(
+    """The visit-length histogram; the per-session tally is written beside it."""
+    histogram, tally = visit_length_report(
         inputs.actions(spark, data_dir), inputs.users(spark, data_dir)
     )
+    tally.write.parquet(work_dir(spark, "session_tally"))
     return histogram
 
 
@@ -112,9 +118,13 @@ def random_extract(
 
 
 def session_random_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    drawn, _quota, _size = random_extract(
+    """The drawn sessions; the hourly quotas are written beside them and the
+    total drawn is logged."""
+    drawn, quota, size = random_extract(
         inputs.actions(spark, data_dir), inputs.users(spark, data_dir)
     )
+    quota.write.parquet(work_dir(spark, "hourly_quota"))
+    LOG.info("sessions drawn: %d", size.first()["sessions"])
     return drawn
 
 

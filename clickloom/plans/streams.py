@@ -38,12 +38,16 @@ def _drain_to_table(spark: SparkSession, rows: DataFrame, name: str) -> DataFram
 
 
 def log_collector_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean and route the feed in flight; the kept records with their topic."""
+    """Clean and route the feed in flight; the kept records with their topic.
+
+    Kept lines are delivered into one folder per topic (``topic=...``).
+    """
     feed = I.read_feed_stream(spark, inputs.feed_stream_path(data_dir))
     routed = I.ingest_stream(feed).select("feed_partition", "record_offset", "line", "topic")
     root = work_dir(spark, "log_collector_ingest")
     query = (
         routed.writeStream.format("parquet")
+        .partitionBy("topic")
         .option("path", f"{root}/table")
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
