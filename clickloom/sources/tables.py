@@ -2,7 +2,8 @@
 
 Scans match columns by name and use ``DataFrame.to``: columns are reordered
 and cast to the declared types where the cast is a safe widening; a missing
-column or an unsafe type fails the read; extra columns are dropped. Only the
+column (checked first) or an unsafe type fails the read; extra columns are
+dropped. Only the
 declared columns reach the Parquet reader, and filters placed after a scan
 are pushed into it.
 """
@@ -21,8 +22,17 @@ from clickloom.schemas import ACTION_SCHEMA, FEED_SCHEMA, PRODUCT_SCHEMA, RAW_LO
 def read_bound(
     spark: SparkSession, source: str, schema: StructType, fmt: str | None = "parquet"
 ) -> DataFrame:
-    """Read ``source`` (a path, or a table name when ``fmt`` is None) bound to ``schema``."""
+    """Read ``source`` (a path, or a table name when ``fmt`` is None) bound to ``schema``.
+
+    Raises ``ValueError`` when a declared column is missing (``DataFrame.to``
+    alone would fill it with nulls) and ``AnalysisException`` when a type
+    cannot be widened safely.
+    """
     df = spark.table(source) if fmt is None else spark.read.format(fmt).load(source)
+    present = {c.lower() for c in df.columns}
+    missing = [f for f in schema.fieldNames() if f.lower() not in present]
+    if missing:
+        raise ValueError(f"{source}: missing declared columns {missing}")
     return df.to(schema)
 
 

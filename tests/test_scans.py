@@ -27,7 +27,7 @@ def test_reorders_widens_and_drops_extra(spark):
 
 def test_missing_column_fails(spark):
     path = _write(spark, [(7, "u")], "user_id long, username string")
-    with pytest.raises(AnalysisException):
+    with pytest.raises(ValueError, match="missing declared columns"):
         tables.scan_users(spark, path).collect()
 
 
