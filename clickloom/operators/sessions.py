@@ -102,15 +102,17 @@ def visit_length_histogram(joined: DataFrame) -> DataFrame:
     )
 
 
-def session_tally(sessions: DataFrame, users: DataFrame) -> DataFrame:
+def session_tally(sessions: DataFrame, users: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Joined rows per session: the number of profile rows of its user.
 
     Above 1 flags a user listed more than once. Profiles are counted per
-    user first, so the join does not multiply session rows.
+    user first, so the join does not multiply session rows. ``keep`` names
+    session columns to carry along.
     """
+    keep = list(keep or [])
     per_user = users.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    return sessions.select("session_id", "user_id").join(per_user, "user_id").select(
-        "session_id", "n"
+    return sessions.select("session_id", "user_id", *keep).join(per_user, "user_id").select(
+        "session_id", "n", *keep
     )
 
 

@@ -54,14 +54,20 @@ def visit_length_report(actions: DataFrame, users: DataFrame) -> tuple[DataFrame
     """Visit-length histogram over joined sessions, and the per-session tally.
 
     The tally (joined rows per session; above 1 flags a user listed twice)
-    is the side output. The session summary feeds both, so it is computed
-    once and materialized.
+    is the side output. Both come from one pass: sessions are joined to
+    their user's profile count (users counted first, so the join does not
+    multiply rows), the result is materialized, and each session adds its
+    count to its bucket, which equals counting the joined rows.
     """
-    sessions = materialize(
-        S.session_summary(actions).select("session_id", "user_id", "visit_len"), "sessions"
+    sessions = S.session_summary(actions).select("session_id", "user_id", "visit_len")
+    tally = materialize(S.session_tally(sessions, users, keep=["visit_len"]), "session_tally")
+    histogram = (
+        tally.select(S.visit_bucket(F.col("visit_len")).alias("bucket"), "n")
+        .filter(F.col("bucket").isNotNull())
+        .groupBy("bucket")
+        .agg(F.sum("n").cast("bigint").alias("sessions"))
     )
-    joined = sessions.join(users.select("user_id"), "user_id")
-    return S.visit_length_histogram(joined), S.session_tally(sessions, users)
+    return histogram, tally.select("session_id", "n")
 
 
 def session_visit_length_report(spark: SparkSession, data_dir: str) -> DataFrame:

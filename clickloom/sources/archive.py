@@ -8,6 +8,8 @@ writer, so this is the one place the package goes through the RDD API.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,20 +35,24 @@ def archive_logs(lines: DataFrame, path: str, codec: str = DEFAULT_CODEC, line:
 
 
 def archive_log_days(
-    lines: DataFrame, root: str, kind: str, codec: str = DEFAULT_CODEC
+    lines: DataFrame, root: str, kind: str, codec: str = DEFAULT_CODEC, parallel: int = 8
 ) -> list[str]:
     """Archive each day of a ``(line, dt)`` table under ``root/kind=<kind>/dt=<day>``.
 
-    The day list is one small aggregate; each day is written by its own
-    job, which reads only that day when the source is partitioned by ``dt``.
-    Returns the folders written.
+    The day list is one small aggregate (bounded by the calendar); each day
+    is written by its own job, which reads only that day when the source is
+    partitioned by ``dt``. Up to ``parallel`` day jobs run at once, sharing
+    the cluster through Spark's job scheduler. Returns the folders written.
     """
     days = [r[0] for r in lines.select("dt").distinct().orderBy("dt").collect()]
-    folders = []
-    for day in days:
-        folder = f"{root}/kind={kind}/dt={day}"
+    folders = [f"{root}/kind={kind}/dt={day}" for day in days]
+
+    def write(day_folder: tuple[str, str]) -> None:
+        day, folder = day_folder
         archive_logs(lines.filter(F.col("dt") == F.lit(day)), folder, codec)
-        folders.append(folder)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, zip(days, folders)))
     return folders
 
 
