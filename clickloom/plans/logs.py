@@ -7,6 +7,8 @@ of the session's checkpoint area and return the written table read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,13 +140,15 @@ def _typed_schema(name: str) -> StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in fields] + payload)
 
 
-def fill_event_tables(spark: SparkSession, lines: DataFrame, root: str) -> list[str]:
+def fill_event_tables(
+    spark: SparkSession, lines: DataFrame, root: str, parallel: int = 4
+) -> list[str]:
     """Flatten event lines once and fill all eleven typed tables under ``root``.
 
     The flattened events are written once, partitioned by ``dt`` and event
     name, which also cuts the lineage; each typed table then reads only its
-    own name's partition and rewrites only the days present. Returns the
-    table folders.
+    own name's partition and rewrites only the days present. Up to
+    ``parallel`` table writes run at once. Returns the table folders.
     """
     staged = f"{root}/_flat_events"
     (
@@ -155,13 +159,15 @@ def fill_event_tables(spark: SparkSession, lines: DataFrame, root: str) -> list[
         .parquet(staged)
     )
     flat = spark.read.schema(_FLAT_SCHEMA).parquet(staged)
-    folders = []
-    for name in EVENT_NAMES:
-        folder = f"{root}/event_{name}"
+    folders = {name: f"{root}/event_{name}" for name in EVENT_NAMES}
+
+    def write(name: str) -> None:
         table = L.event_table(flat.filter(F.col("event_name") == F.lit(name)), name)
-        write_day_table(table, folder)
-        folders.append(folder)
-    return folders
+        write_day_table(table, folders[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, EVENT_NAMES))
+    return list(folders.values())
 
 
 def event_tables_daily(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
