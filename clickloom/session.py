@@ -15,6 +15,7 @@ local to one machine.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +37,19 @@ def apply_tuned_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder.
+
+    Read from the session (``SparkContext.getCheckpointDir`` or
+    ``spark.checkpoint.dir``). When neither is set and the session runs in
+    local mode, a fresh temporary folder is set as the checkpoint folder;
+    on a cluster a missing setting is an error, as a machine-local folder
+    would not survive the loss of an executor.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir or call "
