@@ -7,6 +7,7 @@ of the session's checkpoint area and return the written table read back.
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -214,19 +215,22 @@ BASE_FIELDS_KEYS = "mid,uid,t,zz"
 def base_fields_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """``base_fields(line, 'mid,uid,t,zz')`` over every raw event line, in SQL."""
     register_sql_functions(spark)
-    inputs.event_lines(spark, data_dir).createOrReplaceTempView("event_log_lines")
-    return spark.sql(
-        f"SELECT dt, base_fields(line, '{BASE_FIELDS_KEYS}') AS fields FROM event_log_lines"
-    )
+    view = _view_name("event_log_lines")
+    inputs.event_lines(spark, data_dir).createOrReplaceTempView(view)
+    return spark.sql(f"SELECT dt, base_fields(line, '{BASE_FIELDS_KEYS}') AS fields FROM {view}")
 
 
 def flat_events_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """``flat_events(et)`` applied laterally to the base event table, in SQL."""
     register_sql_functions(spark)
-    L.parse_event_logs(inputs.event_lines(spark, data_dir)).createOrReplaceTempView(
-        "event_log_base"
-    )
+    view = _view_name("event_log_base")
+    L.parse_event_logs(inputs.event_lines(spark, data_dir)).createOrReplaceTempView(view)
     return spark.sql(
         "SELECT b.dt, b.server_time, f.event_name, f.event_json "
-        "FROM event_log_base b, LATERAL flat_events(b.et) f"
+        f"FROM {view} b, LATERAL flat_events(b.et) f"
     )
+
+
+def _view_name(base: str) -> str:
+    """A temporary view name of this job's own, so callers' views are left alone."""
+    return f"{base}_{uuid.uuid4().hex[:12]}"
