@@ -32,11 +32,6 @@ def member(v: Column, key: str) -> Column:
     return F.try_variant_get(v, _path(key), "variant")
 
 
-def text(v: Column) -> Column:
-    """A variant value as text: strings unquoted, anything else as JSON."""
-    return F.try_variant_get(v, "$", "string")
-
-
 def member_text(v: Column, key: str) -> Column:
     """Text of ``v[key]``; null when ``v`` is no object, the key is absent or null."""
     return F.try_variant_get(v, _path(key), "string")
@@ -53,10 +48,6 @@ def int_text(t: Column) -> Column:
     return F.when(t.rlike(_INT_TEXT_RE), t.try_cast("int"))
 
 
-def member_int(v: Column, key: str) -> Column:
-    """``v[key]`` as int when it is a JSON integer, or text holding one, in int range."""
-    return int_text(member_text(v, key))
-
 
 def is_object(v: Column) -> Column:
     """True when ``v`` is a JSON object (a cast to an empty struct succeeds only then)."""

@@ -1,10 +1,11 @@
 """Session settings and the shared work folder.
 
 ``TUNED_CONF`` lists the settings the jobs are designed for: adaptive query
-execution (runtime partition coalescing, skew-join splitting, broadcast
-switching from measured sizes), zone-free timestamps and no eager string
-truncation. ``apply_tuned_conf`` sets only those the session leaves unset,
-so cluster-wide choices win.
+execution with runtime partition coalescing, skew-join splitting of hot keys
+and broadcast switching from measured sizes. They are Spark's defaults in
+recent releases; ``apply_tuned_conf`` sets them explicitly for sessions
+whose cluster configuration turned them off. Results never depend on the
+session time zone.
 
 Jobs that write files (streams, exports, archives) put them under the
 session's checkpoint folder (``spark.checkpoint.dir`` or
@@ -25,15 +26,13 @@ TUNED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
 }
 
 
 def apply_tuned_conf(spark: SparkSession) -> None:
-    """Set the recommended settings the session has not set itself."""
+    """Set the recommended settings on the session."""
     for key, value in TUNED_CONF.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+        spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
