@@ -9,9 +9,10 @@ columns, for a session joined to a user listed twice), so the sample is the
 same on every run, partitioning and engine.
 
 Scale: the hourly counts are an aggregate of at most 24 rows a day. The draw
-is a per-hour top-k; the literal ``rank <= budget`` filter lets Spark keep
-only ``budget`` rows per hour in each map task before the shuffle
-(``WindowGroupLimit``), so a busy hour never reaches one task whole.
+is a per-hour top-k in two levels (see ``sample_sessions``); literal
+``rank <= budget`` filters let Spark keep only ``budget`` rows per group in
+each task before every shuffle (``WindowGroupLimit``), so a busy hour never
+reaches one task whole.
 """
 
 from __future__ import annotations
@@ -74,17 +75,31 @@ def sample_sessions(
     per_day: int = DAILY_BUDGET,
     seed: int = SEED,
     quota: DataFrame | None = None,
+    salts: int = 64,
 ) -> DataFrame:
     """The drawn rows: the first ``quota`` rows of each hour in draw order.
 
     Returns the joined columns plus ``hour``. ``quota`` may be passed when
     the caller already holds ``hourly_quota(joined, per_day)``.
+
+    The per-hour top-k runs in two levels so that a busy hour never lands
+    whole on one task: first within (hour, salt) groups, the salt a hash of
+    the session id, then within the hour over the survivors. The order is
+    total, so every row of an hour's first ``per_day`` is among the first
+    ``per_day`` of its group and the result is unchanged. Both levels carry
+    a literal bound, which the planner turns into partial top-k before each
+    shuffle.
     """
     quota = hourly_quota(joined, per_day) if quota is None else quota
-    w = Window.partitionBy("hour").orderBy(*_draw_order(seed, joined.columns))
-    ranked = _timed(joined).withColumn("_rank", F.row_number().over(w))
-    # Literal bound first: lets the planner cut each hour to `per_day` rows per task.
-    bounded = ranked.filter(F.col("_rank") <= F.lit(per_day))
+    order = _draw_order(seed, joined.columns)
+    salted = _timed(joined).withColumn("_salt", F.pmod(F.xxhash64("session_id"), F.lit(salts)))
+    in_group = Window.partitionBy("hour", "_salt").orderBy(*order)
+    survivors = salted.withColumn("_group_rank", F.row_number().over(in_group)).filter(
+        F.col("_group_rank") <= F.lit(per_day)
+    )
+    in_hour = Window.partitionBy("hour").orderBy(*order)
+    ranked = survivors.withColumn("_rank", F.row_number().over(in_hour))
+    bounded = ranked.filter(F.col("_rank") <= F.lit(per_day)).drop("_salt", "_group_rank")
     drawn = bounded.join(quota.select("hour", "quota"), "hour").filter(
         F.col("_rank") <= F.col("quota")
     )
