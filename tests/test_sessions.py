@@ -100,3 +100,12 @@ def test_visit_length_is_wall_clock_across_daylight_saving(spark):
         assert S.session_summary(df).first().visit_len == 3720
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_two_level_draw_does_not_depend_on_salts(spark):
+    joined = _joined(spark, {3: 2500, 4: 10})
+    draws = [
+        sorted(r.session_id for r in sampling.sample_sessions(joined, salts=s).collect())
+        for s in (1, 7, 64)
+    ]
+    assert draws[0] == draws[1] == draws[2] and len(draws[0]) == 99
