@@ -1,6 +1,9 @@
 """Physical plans: no Python per row, one scan where one suffices, partial
 top-k for the sample, pruned reads, and hot users split in the user join."""
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,8 +13,11 @@ from clickloom.plans import categories, logs, products, sessions, streams
 from clickloom.plans import inputs
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+def _plan(df, mode="simple"):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode=mode)
+    return out.getvalue()
 
 
 LAZY_JOBS = [
@@ -34,9 +40,7 @@ def test_category_stats_scans_once_and_prunes(spark, sf001):
     df = C.category_stats(inputs.actions(spark, sf001))
     plan = _plan(df)
     assert plan.count("FileScan parquet") == 1
-    formatted = df._jdf.queryExecution().explainString(
-        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
-    )
+    formatted = _plan(df, "formatted")
     assert "ReadSchema: struct<click_category_id:bigint,order_category_ids:string,pay_category_ids:string>" in formatted
 
 
@@ -77,7 +81,7 @@ def test_hot_user_is_split_by_skew_join(spark):
     try:
         joined = S.sessions_with_users(sess.repartition(4), users)
         assert len(joined.collect()) == 20000
-        final = joined._jdf.queryExecution().executedPlan().toString()
+        final = _plan(joined)
         assert "isFinalPlan=true" in final
         assert "skew=true" in final
     finally:
