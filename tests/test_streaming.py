@@ -46,3 +46,41 @@ def test_restart_with_redelivery(spark, odd_dir):
     batch = I.landing_rows(I.ingest_stream(feed)).select("topic", "dt", F.col("value").alias("line"))
     assert first > 0
     assert _same(landed, batch)
+
+
+def test_streamed_events_counted_once_across_restarts(spark, odd_dir):
+    feed = inputs.feed(spark, odd_dir)
+    root = work_dir(spark, "test_stream_events")
+    source, out, ckpt = f"{root}/source", f"{root}/out", f"{root}/ckpt"
+    early = feed.filter(F.col("broker_time") < F.lit("2025-06-07").cast("timestamp_ntz"))
+    early.write.parquet(f"{source}/a=1")
+
+    def run():
+        stream = I.read_feed_stream(spark, f"{source}/a=*")
+        rows = I.stream_events(I.ingest_stream(stream))
+        I.append_table_stream(rows, out, ckpt, available_now=True).awaitTermination()
+
+    run()
+    feed.exceptAll(early).unionByName(early).write.parquet(f"{source}/a=2")
+    run()
+    run()
+    got = spark.read.parquet(out).select("feed_partition", "record_offset", "event_name", "event_json")
+    want = I.stream_events(I.ingest_stream(feed)).select(
+        "feed_partition", "record_offset", "event_name", "event_json"
+    )
+    assert _same(got, want) and got.count() > 0
+
+
+def test_landed_files_roll_at_the_record_limit(spark, odd_dir):
+    feed = I.read_feed_stream(spark, inputs.feed_stream_path(odd_dir))
+    root = work_dir(spark, "test_roll")
+    I.land_logs(
+        I.ingest_stream(feed), f"{root}/out", f"{root}/ckpt", max_records_per_file=10, available_now=True
+    ).awaitTermination()
+    per_file = (
+        spark.read.option("lineSep", I.LINE_SEP).text(f"{root}/out")
+        .groupBy(F.input_file_name().alias("f"))
+        .count()
+    )
+    assert per_file.agg(F.max("count")).first()[0] <= 10
+    assert per_file.agg(F.sum("count")).first()[0] == I.read_landed(spark, f"{root}/out").count()
