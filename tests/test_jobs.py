@@ -86,3 +86,19 @@ def test_results_do_not_depend_on_session_zone(spark, odd_dir, zone):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert base == other
+
+
+def test_histogram_plus_unbucketed_equals_joined(spark, sf001):
+    histogram = SP.session_visit_length_report(spark, sf001)
+    joined = SP.sessions_with_users(spark, sf001)
+    total = histogram.agg(F.sum("sessions")).first()[0]
+    unbucketed = joined.filter(F.coalesce(F.col("visit_len"), F.lit(0)) <= 0).count()
+    assert total + unbucketed == joined.count()
+
+
+def test_each_hour_draws_its_quota(spark, sf001):
+    drawn = SP.session_random_extract(spark, sf001).groupBy("hour").count()
+    quota = SP.hourly_quota(spark, sf001)
+    rows = quota.join(drawn, "hour", "left").select("quota", F.coalesce("count", F.lit(0)).alias("n"))
+    assert rows.filter(F.col("quota") != F.col("n")).count() == 0
+    assert SP.sample_size(spark, sf001).first().sessions == rows.agg(F.sum("n")).first()[0]
