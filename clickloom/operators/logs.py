@@ -158,15 +158,6 @@ def _payload_columns(e: Column, name: str) -> list[Column]:
     return cols
 
 
-def _typed(flat: DataFrame, name: str, e: Column, drop: list[str]) -> DataFrame:
-    rows = flat.filter(F.col("event_name") == F.lit(name))
-    return rows.select(
-        *_others(rows, "event_name", *drop),
-        J.member_text(e, "ett").alias("ett"),
-        *_payload_columns(e, name),
-    )
-
-
 def event_table(flat: DataFrame, name: str, event_json: str = "event_json") -> DataFrame:
     """Typed table of one event name from flattened events.
 
@@ -178,10 +169,15 @@ def event_table(flat: DataFrame, name: str, event_json: str = "event_json") -> D
     """
     if name not in EVENT_PAYLOADS:
         raise ValueError(f"unknown event name {name!r}; expected one of {list(EVENT_PAYLOADS)}")
-    parsed = flat.filter(F.col("event_name") == F.lit(name)).withColumn(
+    rows = flat.filter(F.col("event_name") == F.lit(name)).withColumn(
         _E, J.parse(F.col(event_json))
     )
-    return _typed(parsed, name, F.col(_E), [event_json, _E])
+    e = F.col(_E)
+    return rows.select(
+        *_others(rows, "event_name", event_json, _E),
+        J.member_text(e, "ett").alias("ett"),
+        *_payload_columns(e, name),
+    )
 
 
 def start_log_table(lines: DataFrame, line: str = "line") -> DataFrame:
