@@ -1,7 +1,5 @@
 """Category counts and ranking on made-up action rows."""
 
-from pyspark.sql import functions as F
-
 from clickloom.operators import categories as C
 from clickloom.schemas import ACTION_SCHEMA
 
@@ -49,4 +47,3 @@ def test_stats_equal_three_left_joins(spark, sf001):
     )
     one_pass = C.category_stats(actions)
     assert joined.exceptAll(one_pass).count() == 0 and one_pass.exceptAll(joined).count() == 0
-    assert F is not None

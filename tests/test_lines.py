@@ -4,7 +4,6 @@ All lines here are made up for the tests.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickloom.functions.sql import register_sql_functions
 from clickloom.operators import logs as L

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickloom.operators import categories as C
 from clickloom.operators import sessions as S
-from clickloom.plans import categories, logs, products, sessions, streams
+from clickloom.plans import categories, logs, products, sessions
 from clickloom.plans import inputs
 
 
