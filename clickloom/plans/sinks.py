@@ -121,9 +121,10 @@ def log_archive_sequence(
     """
     root = work_dir(spark, "log_archive")
     folders = []
-    for kind, read in {"start": inputs.start_lines, "event": inputs.event_lines}.items():
+    for kind, table in {"start": "start_log_lines", "event": "event_log_lines"}.items():
         staged = f"{root}/_staged_{kind}"
-        read(spark, data_dir).write.partitionBy("dt").parquet(staged)
+        lines = tables.scan_raw_logs(spark, inputs.table_path(data_dir, table))
+        lines.write.partitionBy("dt").parquet(staged)
         by_day = spark.read.schema(RAW_LOG_SCHEMA).parquet(staged)
         folders += archive.archive_log_days(by_day, root, kind, codec)
     return archive.read_archive(spark, folders)
