@@ -50,3 +50,18 @@ def test_archive_round_trip_gzip(spark):
     folders = archive.archive_log_days(lines, root, "start", "org.apache.hadoop.io.compress.GzipCodec")
     back = sorted(tuple(r) for r in archive.read_archive(spark, folders).collect())
     assert back == [("start", "2025-06-01", "x\ty"), ("start", "2025-06-02", "z"), ("start", "2025-06-02", "z")]
+
+
+def test_daily_load_first_day_replaces_old_contents(spark, odd_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS t_ods_old")
+    # Made-up old rows that the first day's overwrite must remove.
+    old = spark.createDataFrame([("stale line", "2020-01-01")], "line string, dt string")
+    for table in sinks.RAW_TABLES.values():
+        tables.write_log_partition(old, f"t_ods_old.{table}", mode="overwrite")
+    back = sinks.raw_log_daily_load(spark, odd_dir, "t_ods_old")
+    raw = (
+        inputs.start_lines(spark, odd_dir).select(F.lit("start").alias("kind"), "dt", "line")
+        .unionByName(inputs.event_lines(spark, odd_dir).select(F.lit("event").alias("kind"), "dt", "line"))
+    )
+    assert back.filter(F.col("dt") == "2020-01-01").count() == 0
+    assert _same(back, raw)
