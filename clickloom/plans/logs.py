@@ -45,10 +45,12 @@ def read_day_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
 
 
 def start_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw start lines whose text, trimmed, is braced."""
     return L.valid_start_logs(inputs.start_lines(spark, data_dir)).select("dt", "line")
 
 
 def event_line_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw event lines shaped as a 13-digit time, a pipe and a braced body."""
     return L.valid_event_logs(inputs.event_lines(spark, data_dir)).select("dt", "line")
 
 
@@ -57,22 +59,27 @@ def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_line_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start and event lines kept by the collector's cleaning rule."""
     return L.clean_logs(_all_lines(spark, data_dir)).select("dt", "line")
 
 
 def log_line_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct feed record with its destination topic."""
     return route_feed(inputs.feed(spark, data_dir))
 
 
 def event_log_base(lines: DataFrame) -> DataFrame:
+    """The event-log base table of ``lines`` (see ``parse_event_logs``)."""
     return L.parse_event_logs(lines)
 
 
 def event_log_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device fields, event array and server time of every event line, written by day."""
     return _written(spark, L.parse_event_logs(inputs.event_lines(spark, data_dir)), "event_log_base")
 
 
 def event_log_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per event of every event line, written by day."""
     flat = L.flatten_event_logs(inputs.event_lines(spark, data_dir))
     return _written(spark, flat, "event_log_flat")
 
@@ -196,16 +203,19 @@ def event_tables_daily(spark: SparkSession, data_dir: str, day: str | None = Non
 
 
 def start_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed start-log rows, written by day."""
     table = L.start_log_table(inputs.start_lines(spark, data_dir))
     return _written(spark, table, "start_log_table")
 
 
 def start_lines_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed start rows packed back into raw start lines."""
     table = L.start_log_table(inputs.start_lines(spark, data_dir))
     return L.pack_start_lines(table).select("dt", "line")
 
 
 def event_lines_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattened events nested back into raw event lines."""
     return L.pack_event_lines(L.flatten_event_logs(inputs.event_lines(spark, data_dir)))
 
 

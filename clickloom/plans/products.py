@@ -9,4 +9,5 @@ from clickloom.plans import inputs
 
 
 def product_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per product with its status parsed from ``extend_info``."""
     return P.product_status(inputs.products(spark, data_dir))

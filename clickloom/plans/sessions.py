@@ -34,18 +34,22 @@ def users_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per session: user, keywords, clicked categories, times, visit length, steps."""
     return S.session_summary(inputs.actions(spark, data_dir))
 
 
 def sessions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions joined to every profile row of their user."""
     return _joined(spark, data_dir)
 
 
 def visit_length_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's visit length and its bucket label."""
     return S.visit_length_bucket(S.session_summary(inputs.actions(spark, data_dir)))
 
 
 def session_tally(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined rows per session (the profile count of its user)."""
     sessions = S.session_summary(inputs.actions(spark, data_dir))
     return S.session_tally(sessions, inputs.users(spark, data_dir))
 
@@ -80,23 +84,28 @@ def session_visit_length_report(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def sessions_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined sessions with a start time, counted by start hour."""
     return sampling.sessions_per_hour(_joined(spark, data_dir))
 
 
 def sessions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined sessions with a start time, counted by start day."""
     return sampling.sessions_per_day(_joined(spark, data_dir))
 
 
 def hourly_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's joined sessions and its share of the day's budget of 100."""
     return sampling.hourly_quota(_joined(spark, data_dir))
 
 
 def session_sample_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: its quota and the drawn session ids (empty when the quota is 0)."""
     joined = materialize(_joined(spark, data_dir), "joined_sessions")
     return sampling.sample_by_hour(joined)
 
 
 def sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total sessions drawn by the daily proportional sample."""
     return sampling.sample_size(sampling.hourly_quota(_joined(spark, data_dir)))
 
 
@@ -140,6 +149,7 @@ def export_session_json(joined: DataFrame, path: str) -> None:
 
 
 def read_session_json(spark: SparkSession, path: str) -> DataFrame:
+    """Exported session records read back: ``session_id`` and the JSON text."""
     records = spark.read.text(path)
     return records.select(
         F.get_json_object("value", "$.sessionId").alias("session_id"), F.col("value").alias("json")
@@ -147,24 +157,29 @@ def read_session_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def session_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined sessions exported as JSON text files, read back."""
     path = work_dir(spark, "session_json")
     export_session_json(_joined(spark, data_dir), path)
     return read_session_json(spark, path)
 
 
 def user_visit_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total visit time per user with an hours/minutes/seconds label."""
     return periods.user_visit_duration(S.session_summary(inputs.actions(spark, data_dir)))
 
 
 def action_time_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every action time cleaned into a timestamp, epoch milliseconds and a flag."""
     return periods.normalize_times(inputs.actions(spark, data_dir).select("action_time"))
 
 
 def activity_by_time(spark: SparkSession, data_dir: str, grain: str = "hour") -> DataFrame:
+    """Actions per time bucket at ``grain`` (default hour)."""
     return periods.activity_by_time(inputs.actions(spark, data_dir), grain)
 
 
 def calendar_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting periods of every action (one day back, one month back)."""
     return periods.calendar_periods(
         inputs.actions(spark, data_dir).select("action_time"), days=-1, months_back=1
     )
