@@ -24,13 +24,11 @@ from clickloom.streaming.ingest import route_feed
 
 
 def write_day_table(df: DataFrame, path: str) -> None:
-    """Write (or rewrite) the days present in ``df`` of a ``dt``-partitioned table."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt")
-        .parquet(path)
-    )
+    """Write ``df`` as a new Parquet table partitioned by ``dt`` at ``path``.
+
+    Fails if ``path`` exists; nothing already there is replaced.
+    """
+    df.write.partitionBy("dt").parquet(path)
 
 
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -155,17 +153,11 @@ def fill_event_tables(
 
     The flattened events are written once, partitioned by ``dt`` and event
     name, which also cuts the lineage; each typed table then reads only its
-    own name's partition and rewrites only the days present. Up to
-    ``parallel`` table writes run at once. Returns the table folders.
+    own name's partition. ``root`` must be a new folder. Up to ``parallel``
+    table writes run at once. Returns the table folders.
     """
     staged = f"{root}/_flat_events"
-    (
-        L.flatten_event_logs(lines)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("dt", "event_name")
-        .parquet(staged)
-    )
+    L.flatten_event_logs(lines).write.partitionBy("dt", "event_name").parquet(staged)
     flat = spark.read.schema(_FLAT_SCHEMA).parquet(staged)
     folders = {name: f"{root}/event_{name}" for name in EVENT_NAMES}
 

@@ -144,8 +144,11 @@ def session_random_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_session_json(joined: DataFrame, path: str) -> None:
-    """Write every joined session as one JSON record per line of text files."""
-    S.session_json(joined).select("json").write.mode("overwrite").text(path)
+    """Write every joined session as one JSON record per line of text files.
+
+    Fails if ``path`` exists; nothing already there is replaced.
+    """
+    S.session_json(joined).select("json").write.text(path)
 
 
 def read_session_json(spark: SparkSession, path: str) -> DataFrame:
