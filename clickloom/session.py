@@ -10,8 +10,9 @@ session time zone.
 Jobs that write files (streams, exports, archives) put them under the
 session's checkpoint folder (``spark.checkpoint.dir`` or
 ``SparkContext.setCheckpointDir``), which on a cluster is shared storage
-that survives the loss of any executor. Nothing is written to a folder
-local to one machine.
+that survives the loss of any executor. On a cluster nothing is written to
+a folder local to one machine; only a local-mode session without the
+setting gets a temporary folder.
 """
 
 from __future__ import annotations
