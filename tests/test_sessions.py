@@ -109,3 +109,19 @@ def test_two_level_draw_does_not_depend_on_salts(spark):
         for s in (1, 7, 64)
     ]
     assert draws[0] == draws[1] == draws[2] and len(draws[0]) == 99
+
+
+def test_session_json_keeps_null_times(spark):
+    import json
+
+    # Made-up session whose only time is unusable.
+    actions = spark.createDataFrame([action("j", 1, "2025-06-31 1:00:00", keyword="x")], ACTION_SCHEMA)
+    users = spark.createDataFrame([(1, "u1", "U1", None, "clerk", "X", "male")], USER_SCHEMA)
+    joined = S.sessions_with_users(S.session_summary(actions), users)
+    record = json.loads(S.session_json(joined).first().json)
+    assert set(record) == {
+        "sessionId", "userId", "keyWords", "click_category", "startTime", "endTime",
+        "visitLen", "stepLen", "age", "city", "sex", "professional",
+    }
+    assert record["startTime"] is None and record["endTime"] is None and record["age"] is None
+    assert record["keyWords"] == ["x"] and record["click_category"] == [-1] and record["stepLen"] == 1
