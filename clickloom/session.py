@@ -10,14 +10,12 @@ session time zone.
 Jobs that write files (streams, exports, archives) put them under the
 session's checkpoint folder (``spark.checkpoint.dir`` or
 ``SparkContext.setCheckpointDir``), which on a cluster is shared storage
-that survives the loss of any executor. On a cluster nothing is written to
-a folder local to one machine; only a local-mode session without the
-setting gets a temporary folder.
+that survives the loss of any executor. A session without the setting uses a
+folder inside its warehouse, which is shared in the same way.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,21 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
     Read from the session (``SparkContext.getCheckpointDir`` or
-    ``spark.checkpoint.dir``). When neither is set and the session runs in
-    local mode, a fresh temporary folder is set as the checkpoint folder;
-    on a cluster a missing setting is an error, as a machine-local folder
-    would not survive the loss of an executor.
+    ``spark.checkpoint.dir``). When neither is set, the folder ``_checkpoints``
+    in the session's warehouse is set as the checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickloom-"))
-        root = sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir with a folder on shared storage"
-        )
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
