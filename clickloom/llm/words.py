@@ -12,8 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -26,7 +26,7 @@ ALPHANUMERIC = np.zeros(256, bool)
 ALPHANUMERIC[48:58] = ALPHANUMERIC[65:91] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 
 
-def _power(which: str, base: np.uint64, n: int) -> np.ndarray:
+def powers(which: str, base: np.uint64, n: int) -> np.ndarray:
     if len(_powers[which]) < n:
         steps = np.full(n, base, np.uint64)
         steps[0] = 1
@@ -76,8 +76,8 @@ class Words:
         self.start = np.flatnonzero(inside & ~before)
         self.end = np.flatnonzero(inside & ~after) + 1
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, n), out=sums[1:])
-        self.hash = mix((sums[self.end] - sums[self.start]) * _power("down", _INVERSE, n + 1)[self.start])
+        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * powers("up", BASE, n), out=sums[1:])
+        self.hash = mix((sums[self.end] - sums[self.start]) * powers("down", INVERSE, n + 1)[self.start])
         self.doc = np.searchsorted(self.at, self.start, "right") - 1
         self.counts = np.bincount(self.doc, minlength=len(self.at) - 1)
 
@@ -88,7 +88,7 @@ class Words:
         last = len(self.hash) - n + 1
         h = np.full(last, np.uint64(n))
         for k in range(n):
-            h = h * _BASE + self.hash[k : k + last]
+            h = h * BASE + self.hash[k : k + last]
         at = np.flatnonzero(self.doc[:last] == self.doc[n - 1 :])
         return at, mix(h[at])
 
