@@ -93,15 +93,6 @@ def category_ids(actions: DataFrame) -> DataFrame:
     return category_mentions(actions).filter("listed").select("category_id").distinct()
 
 
-def _kind_counts(actions: DataFrame, kind: str, name: str) -> DataFrame:
-    return (
-        category_mentions(actions)
-        .filter(F.col("kind") == kind)
-        .groupBy("category_id")
-        .agg(F.count(F.lit(1)).alias(name))
-    )
-
-
 def category_clicks(actions: DataFrame) -> DataFrame:
     """Clicks per category; categories never clicked are absent."""
     click = F.col("click_category_id")

@@ -8,6 +8,8 @@ thousands of actions ships one partial row per map task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +79,10 @@ def sessions_with_users(sessions: DataFrame, users: DataFrame) -> DataFrame:
     return sessions.join(profiles, "user_id", "inner").select(*SESSION_COLUMNS, *PROFILE_COLUMNS)
 
 
+#: Label and least number of actions of each range, the largest first.
+STEP_BUCKETS = [("60", 61), ("30_60", 31), ("10_30", 10), ("7_9", 7), ("4_6", 4), ("1_3", 1)]
+
+
 def visit_bucket(visit_len: Column) -> Column:
     """Label of a visit length in seconds; null for 0, negative or null."""
     expr = None
@@ -91,15 +97,11 @@ def visit_length_bucket(sessions: DataFrame) -> DataFrame:
     return sessions.select("session_id", "visit_len", visit_bucket(F.col("visit_len")).alias("bucket"))
 
 
-def visit_length_histogram(joined: DataFrame) -> DataFrame:
-    """Joined session rows per visit-length bucket; empty buckets are absent."""
-    bucket = visit_bucket(F.col("visit_len"))
-    return (
-        joined.select(bucket.alias("bucket"))
-        .filter(F.col("bucket").isNotNull())
-        .groupBy("bucket")
-        .agg(F.count(F.lit(1)).alias("sessions"))
-    )
+def step_length_histogram(joined: DataFrame) -> DataFrame:
+    """Joined session rows per range of their number of actions; empty ranges are absent."""
+    steps = F.col("step_len")
+    bucket = reduce(lambda found, b: found.when(steps >= b[1], F.lit(b[0])), STEP_BUCKETS[1:], F.when(steps >= STEP_BUCKETS[0][1], F.lit(STEP_BUCKETS[0][0])))
+    return joined.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("sessions"))
 
 
 def session_tally(sessions: DataFrame, users: DataFrame, keep: list[str] | None = None) -> DataFrame:

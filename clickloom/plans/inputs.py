@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.session import spread
 from clickloom.sources import tables
 
 
@@ -25,13 +24,13 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw start lines, spread over the cluster when they arrive in few splits."""
-    return spread(tables.scan_raw_logs(spark, table_path(data_dir, "start_log_lines")))
+    """Raw start lines."""
+    return tables.scan_raw_logs(spark, table_path(data_dir, "start_log_lines"))
 
 
 def event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw event lines, spread over the cluster when they arrive in few splits."""
-    return spread(tables.scan_raw_logs(spark, table_path(data_dir, "event_log_lines")))
+    """Raw event lines."""
+    return tables.scan_raw_logs(spark, table_path(data_dir, "event_log_lines"))
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,15 @@ def write_day_table(df: DataFrame, path: str) -> None:
     df.write.partitionBy("dt").parquet(path)
 
 
+def by_day(lines: DataFrame) -> DataFrame:
+    """Raw lines gathered by day before they are parsed and written.
+
+    Each day is then written by few tasks, large days by several, whatever the
+    number of input splits.
+    """
+    return lines.hint("rebalance", "dt")
+
+
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = work_dir(spark, name)
     write_day_table(df, path)
@@ -73,18 +83,18 @@ def event_log_base(lines: DataFrame) -> DataFrame:
 
 def event_log_base_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device fields, event array and server time of every event line, written by day."""
-    return _written(spark, L.parse_event_logs(inputs.event_lines(spark, data_dir)), "event_log_base")
+    return _written(spark, L.parse_event_logs(by_day(inputs.event_lines(spark, data_dir))), "event_log_base")
 
 
 def event_log_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event of every event line, written by day."""
-    flat = L.flatten_event_logs(inputs.event_lines(spark, data_dir))
+    flat = L.flatten_event_logs(by_day(inputs.event_lines(spark, data_dir)))
     return _written(spark, flat, "event_log_flat")
 
 
 def event_table_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One typed event table, written partitioned by ``dt`` and read back."""
-    flat = L.flatten_event_logs(inputs.event_lines(spark, data_dir))
+    flat = L.flatten_event_logs(by_day(inputs.event_lines(spark, data_dir)))
     return _written(spark, L.event_table(flat, name), f"event_table_{name}")
 
 
@@ -157,7 +167,8 @@ def fill_event_tables(
     table writes run at once. Returns the table folders.
     """
     staged = f"{root}/_flat_events"
-    L.flatten_event_logs(lines).write.partitionBy("dt", "event_name").parquet(staged)
+    known = L.flatten_event_logs(by_day(lines)).filter(F.col("event_name").isin(EVENT_NAMES))
+    known.write.partitionBy("dt", "event_name").parquet(staged)
     flat = spark.read.schema(_FLAT_SCHEMA).parquet(staged)
     folders = {name: f"{root}/event_{name}" for name in EVENT_NAMES}
 
@@ -173,30 +184,32 @@ def fill_event_tables(
 def event_tables_daily(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
     """Fill all eleven typed event tables for one day (default: the earliest day).
 
-    Returns one row per table: ``event_name``, ``dt`` and ``rows`` written.
+    Returns one row per table: ``event_name``, ``dt`` and ``rows`` written, 0 for a table without rows.
     """
     lines = inputs.event_lines(spark, data_dir)
     if day is None:
         day = lines.agg(F.min("dt")).first()[0]
     root = work_dir(spark, "event_tables_daily")
     fill_event_tables(spark, lines.filter(F.col("dt") == F.lit(day)), root)
-    counts = []
-    for name in EVENT_NAMES:
-        written = spark.read.schema(_typed_schema(name)).parquet(f"{root}/event_{name}")
-        counts.append(
-            written.groupBy("dt").agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("event_name"), "dt", "rows"
-            )
-        )
-    result = counts[0]
-    for part in counts[1:]:
-        result = result.unionByName(part)
-    return result
+    written = lambda name: spark.read.schema(_typed_schema(name)).parquet(f"{root}/event_{name}")
+    counts = [
+        written(name).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("event_name"), F.lit(day).alias("dt"), "rows")
+        for name in EVENT_NAMES
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def event_name_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per day and name; each of the eleven known names has a row on every day, 0 where it is missing."""
+    lines = inputs.event_lines(spark, data_dir)
+    events = L.flatten_event_logs(lines).select("dt", "event_name", F.lit(1).alias("n"))
+    expected = lines.select("dt").distinct().select("dt", F.explode(F.array(*map(F.lit, EVENT_NAMES))).alias("event_name"), F.lit(0).alias("n"))
+    return events.unionByName(expected).groupBy("dt", "event_name").agg(F.sum("n").alias("events"))
 
 
 def start_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed start-log rows, written by day."""
-    table = L.start_log_table(inputs.start_lines(spark, data_dir))
+    table = L.start_log_table(by_day(inputs.start_lines(spark, data_dir)))
     return _written(spark, table, "start_log_table")
 
 

@@ -43,6 +43,11 @@ def sessions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _joined(spark, data_dir)
 
 
+def step_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined sessions per range of their number of actions."""
+    return S.step_length_histogram(_joined(spark, data_dir))
+
+
 def visit_length_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's visit length and its bucket label."""
     return S.visit_length_bucket(S.session_summary(inputs.actions(spark, data_dir)))

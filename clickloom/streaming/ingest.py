@@ -4,11 +4,10 @@ The same functions work on a streaming DataFrame (``readStream``) and on a
 static one, so a batch backfill and the live stream give equal results.
 
 Redelivered records carry the same ``(feed_partition, record_offset)`` and
-identical rows. ``dedupe_feed`` drops them with a streaming deduplication
-bounded by an event-time watermark on ``broker_time``: state holds the keys
-of the last ``delay`` of feed time and is evicted after that, so it does not
-grow with the feed. A redelivery older than the watermark is dropped as late,
-which is also correct for a repeat.
+identical rows. ``dedupe_feed`` drops them by that key alone, with no watermark:
+feed partitions deliver at their own pace, so a record hours behind the newest
+one may still be new. The state keeps one small key for each record; the RocksDB
+state store holds it on disk, spread over all tasks.
 
 Sinks are file sinks with a checkpoint: the offset log and the sink's commit
 log make each micro-batch land exactly once across stops and restarts, and
@@ -23,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom.functions.lines import topic_of, valid_log_line
-from clickloom.functions.times import local_day, utc_instant
+from clickloom.functions.times import local_day
 from clickloom.operators.logs import flatten_event_logs, start_log_table
 from clickloom.schemas import EVENT_TOPIC, FEED_SCHEMA, START_TOPIC
 
@@ -39,26 +38,17 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-_ARRIVAL = "__arrival"
-
 # Landed files end each line with a bare line feed, and readers split on it
 # alone, so a carriage return at the end of a raw line survives the round trip.
 LINE_SEP = "\n"
 
 
-def dedupe_feed(feed: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Keep one row per ``(feed_partition, record_offset)``.
-
-    The watermark runs on ``broker_time`` taken as a UTC instant (watermarks
-    need a zoned timestamp; the conversion does not depend on the session
-    time zone). Repeats are identical rows, so the broker time is part of
-    the key and state for a record expires once the watermark passes it.
-    """
-    keyed = feed.withColumn(_ARRIVAL, utc_instant(F.col("broker_time"))).withWatermark(_ARRIVAL, delay)
-    return keyed.dropDuplicates(FEED_KEY + [_ARRIVAL]).drop(_ARRIVAL)
+def dedupe_feed(feed: DataFrame) -> DataFrame:
+    """Keep one row per ``(feed_partition, record_offset)``, however late it arrives."""
+    return feed.dropDuplicates(FEED_KEY)
 
 
-def ingest_stream(feed: DataFrame, delay: str = "1 hour") -> DataFrame:
+def ingest_stream(feed: DataFrame) -> DataFrame:
     """Clean and route delivered records.
 
     Keeps the records passing the collector's line check and tags each with
@@ -66,15 +56,18 @@ def ingest_stream(feed: DataFrame, delay: str = "1 hour") -> DataFrame:
     ``line`` (the value unchanged) and ``topic``.
     """
     value = F.col("value")
-    kept = dedupe_feed(feed, delay).filter(valid_log_line(value))
+    kept = dedupe_feed(feed).filter(valid_log_line(value))
     return kept.select(
         *FEED_KEY, "broker_time", value.alias("line"), topic_of(value).alias("topic")
     )
 
 
 def route_feed(feed: DataFrame) -> DataFrame:
-    """Every distinct record with its topic; nothing is dropped."""
-    return dedupe_feed(feed).select(*FEED_KEY, topic_of(F.col("value")).alias("topic"))
+    """Every distinct record with its topic; nothing is dropped.
+
+    The topic is found first, so that lines don't travel with the keys.
+    """
+    return dedupe_feed(feed.select(*FEED_KEY, topic_of(F.col("value")).alias("topic")))
 
 
 def landing_rows(routed: DataFrame, tz: str = ARRIVAL_ZONE) -> DataFrame:

@@ -7,6 +7,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.operators.sessions import step_length_histogram
+from clickloom.schemas import EVENT_NAMES
 from clickloom.operators import logs as L
 from clickloom.plans import inputs
 from clickloom.plans import logs as LP
@@ -72,7 +74,19 @@ def test_event_tables_daily_equals_single_tables(spark, sf001):
     for name, (dt, rows) in summary.items():
         assert dt == day
         assert rows == counts.get(name, 0)
-    assert set(summary) <= set(counts)
+    assert set(summary) == set(EVENT_NAMES)
+
+
+def test_daily_counts_name_every_table_on_every_day(spark, odd_dir):
+    counts = LP.event_name_daily_counts(spark, odd_dir)
+    days = inputs.event_lines(spark, odd_dir).select("dt").distinct().count()
+    assert counts.filter(F.col("event_name").isin(EVENT_NAMES)).count() == days * len(EVENT_NAMES)
+    assert counts.agg(F.sum("events")).first()[0] == L.flatten_event_logs(inputs.event_lines(spark, odd_dir)).count()
+
+
+def test_step_ranges(spark):
+    rows = spark.createDataFrame([(n,) for n in (1, 3, 4, 9, 10, 30, 31, 60, 61)], "step_len long")
+    assert {r.bucket: r.sessions for r in step_length_histogram(rows).collect()} == {"1_3": 2, "4_6": 1, "7_9": 1, "10_30": 2, "30_60": 2, "60": 1}
 
 
 @pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])

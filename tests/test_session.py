@@ -1,6 +1,6 @@
-"""Work folder and spreading helpers."""
+"""Work folder helpers."""
 
-from clickloom.session import checkpoint_root, materialize, spread, work_dir
+from clickloom.session import checkpoint_root, materialize, work_dir
 
 
 def test_work_dirs_are_fresh_and_under_the_checkpoint_folder(spark):
@@ -12,10 +12,3 @@ def test_materialize_round_trip(spark):
     df = spark.range(100).withColumnRenamed("id", "n")
     back = materialize(df, "numbers")
     assert sorted(r.n for r in back.collect()) == list(range(100))
-
-
-def test_spread_only_small_inputs(spark):
-    one = spark.range(10).coalesce(1)
-    assert spread(one, 4).rdd.getNumPartitions() == 4
-    many = spark.range(100).repartition(16)
-    assert spread(many, 4).rdd.getNumPartitions() == 16

@@ -84,3 +84,14 @@ def test_landed_files_roll_at_the_record_limit(spark, odd_dir):
     )
     assert per_file.agg(F.max("count")).first()[0] <= 10
     assert per_file.agg(F.sum("count")).first()[0] == I.read_landed(spark, f"{root}/out").count()
+
+
+def test_slow_feed_partitions_lose_nothing(spark, sf001):
+    feed = inputs.feed(spark, sf001)
+    root = work_dir(spark, "test_slow")
+    for k in sorted(r[0] for r in feed.select("feed_partition").distinct().collect()):
+        feed.filter(F.col("feed_partition") == k).write.parquet(f"{root}/source/a={k}")
+        stream = I.read_feed_stream(spark, f"{root}/source/a=*")
+        I.land_logs(I.ingest_stream(stream), f"{root}/out", f"{root}/ckpt", available_now=True).awaitTermination()
+    batch = I.landing_rows(I.ingest_stream(feed)).select("topic", "dt", F.col("value").alias("line"))
+    assert _same(I.read_landed(spark, f"{root}/out"), batch)
