@@ -2,7 +2,8 @@
 
 Each JSON text is parsed once with ``try_parse_json``; fields are then read
 from the binary variant without re-parsing. ``try_parse_json`` is strict:
-single quotes, bare ``NaN``, duplicate keys and cut-off text give null.
+single quotes, bare ``NaN``, duplicate keys and cut-off text give null. It
+stops after the first value, though, so ``parse`` checks that nothing follows.
 
 Text extraction follows one rule everywhere: a JSON string gives its value,
 a number or boolean gives its JSON spelling, an object or array gives its
@@ -19,8 +20,15 @@ _INT_TEXT_RE = r"^-?[0-9]+\z"
 
 
 def parse(text: Column) -> Column:
-    """JSON text as a variant; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """JSON text as a variant; null when the text is not exactly one valid JSON value.
+
+    The text is parsed as the first element of an array whose second element
+    is a hash of the text. Anything after the first value (a second object,
+    stray characters) breaks the array or moves the hash, which gives null.
+    """
+    mark = F.xxhash64(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(framed, "$[1]", "bigint") == mark, F.try_variant_get(framed, "$[0]", "variant"))
 
 
 def _path(key: str) -> str:

@@ -21,6 +21,16 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+
+def _exact_json(text: str) -> str:
+    """SQL for ``clickloom.functions.json.parse``: a variant, null unless ``text`` is exactly one JSON value."""
+    framed = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+    return (
+        f"CASE WHEN try_variant_get({framed}, '$[1]', 'bigint') = xxhash64({text}) "
+        f"THEN try_variant_get({framed}, '$[0]', 'variant') END"
+    )
+
+
 # base_fields is layered so that each step's result is computed once: Spark
 # evaluates a SQL function's arguments in their own projection, so the line
 # is stripped once, parsed once and its `cm` map read once.
@@ -46,14 +56,14 @@ RETURN base_fields_from_parts(
   keys)
 """
 
-_BASE_FIELDS_FROM_STRIPPED = r"""
+_BASE_FIELDS_FROM_STRIPPED = rf"""
 CREATE OR REPLACE TEMPORARY FUNCTION base_fields_from_stripped(stripped STRING, keys STRING)
 RETURNS STRING
 RETURN CASE
   WHEN length(stripped) - length(replace(stripped, '|', '')) <> 1 THEN ''
   ELSE base_fields_from_body(
     substring_index(stripped, '|', 1),
-    try_parse_json(substring_index(stripped, '|', -1)),
+    {_exact_json("substring_index(stripped, '|', -1)")},
     keys)
 END
 """
@@ -69,12 +79,12 @@ END
 
 # A table function whose body is a single generator over its argument is
 # planned as a Generate on the calling rows (no join back to them).
-_FLAT_EVENTS = r"""
+_FLAT_EVENTS = rf"""
 CREATE OR REPLACE TEMPORARY FUNCTION flat_events(et STRING)
 RETURNS TABLE (event_name STRING, event_json STRING)
 RETURN SELECT inline(transform(
   filter(
-    try_variant_get(try_parse_json(et), '$', 'array<variant>'),
+    try_variant_get({_exact_json("et")}, '$', 'array<variant>'),
     e -> try_variant_get(e, '$.en', 'variant') IS NOT NULL
          AND NOT is_variant_null(try_variant_get(e, '$.en', 'variant'))),
   e -> named_struct('event_name', try_variant_get(e, '$.en', 'string'), 'event_json', to_json(e))))

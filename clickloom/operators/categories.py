@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickloom.session import materialize
+
 # A list token is an integer once spaces around it are dropped.
 _ID_TOKEN_RE = r"^ *(-?[0-9]+) *\z"
 
@@ -135,13 +137,21 @@ def category_ranking(stats: DataFrame) -> DataFrame:
     """All candidates ranked 1, 2, 3... by clicks, orders, pays (descending),
     ties broken by ascending ``category_id``.
 
-    The ranking needs one global order. Candidates are at most one row per
-    category (already aggregated), so the single-partition window sorts a
-    small frame.
+    Categories are split into ranges of the ranking order and written out;
+    rows are numbered within their range, after the rows of all ranges before
+    it. No task sorts more than one range, and only the ranges' row counts are
+    added up in one place.
     """
-    w = Window.orderBy(*_rank_order())
-    return stats.select(
-        F.row_number().over(w).alias("rank"), "category_id", "clicks", "orders", "pays"
+    ranges = stats.repartitionByRange(*_rank_order()).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges, "category_ranges")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*_rank_order()))
+    numbered = ranges.withColumn("_place", within).join(offsets, "_range")
+    return numbered.select(
+        (F.col("_before") + F.col("_place")).cast("int").alias("rank"), "category_id", "clicks", "orders", "pays"
     )
 
 

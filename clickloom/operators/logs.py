@@ -212,7 +212,9 @@ def pack_event_lines(flat: DataFrame, group: list[str] | None = None) -> DataFra
     Rows equal in ``group`` (by default ``dt``), ``server_time`` and the 17
     device fields form one line: ``server_time|{"ap":"app","cm":{...},"et":[...]}``
     with the group's non-null device fields as strings and its events as JSON
-    objects. Parsing the result gives back the input events as a multiset.
+    objects. A pipe inside the JSON is written as ``\\u007c``, since a line has
+    only the one after the time. Parsing the result gives back the input events
+    as a multiset.
     """
     group = ["dt"] if group is None else list(group)
     keys = group + ["server_time"] + COMMON_FIELDS
@@ -226,4 +228,5 @@ def pack_event_lines(flat: DataFrame, group: list[str] | None = None) -> DataFra
             F.col("et"),
         )
     )
-    return envelopes.select(*group, F.concat(F.col("server_time"), F.lit("|"), body).alias("line"))
+    escaped = F.replace(body, F.lit("|"), F.lit("\\u007c"))
+    return envelopes.select(*group, F.concat(F.col("server_time"), F.lit("|"), escaped).alias("line"))

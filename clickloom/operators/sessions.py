@@ -107,15 +107,14 @@ def step_length_histogram(joined: DataFrame) -> DataFrame:
 def session_tally(sessions: DataFrame, users: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Joined rows per session: the number of profile rows of its user.
 
-    Above 1 flags a user listed more than once. Profiles are counted per
-    user first, so the join does not multiply session rows. ``keep`` names
-    session columns to carry along.
+    Above 1 flags a user listed more than once. Rows are joined first and
+    counted per session afterwards: a join straight on the two inputs is one
+    whose hot users Spark splits at run time, while one on per-user counts is
+    not. ``keep`` names session columns to carry along.
     """
     keep = list(keep or [])
-    per_user = users.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    return sessions.select("session_id", "user_id", *keep).join(per_user, "user_id").select(
-        "session_id", "n", *keep
-    )
+    joined = sessions.select("session_id", "user_id", *keep).join(users.select("user_id"), "user_id")
+    return joined.groupBy("session_id", *keep).agg(F.count(F.lit(1)).alias("n")).select("session_id", "n", *keep)
 
 
 def session_json(joined: DataFrame) -> DataFrame:

@@ -63,10 +63,9 @@ def visit_length_report(actions: DataFrame, users: DataFrame) -> tuple[DataFrame
     """Visit-length histogram over joined sessions, and the per-session tally.
 
     The tally (joined rows per session; above 1 flags a user listed twice)
-    is the side output. Both come from one pass: sessions are joined to
-    their user's profile count (users counted first, so the join does not
-    multiply rows), the result is materialized, and each session adds its
-    count to its bucket, which equals counting the joined rows.
+    is the side output, written once under the work folder. The histogram
+    reads it back: each session adds its count to its bucket, which equals
+    counting the joined rows.
     """
     sessions = S.session_summary(actions).select("session_id", "user_id", "visit_len")
     tally = materialize(S.session_tally(sessions, users, keep=["visit_len"]), "session_tally")
@@ -81,11 +80,7 @@ def visit_length_report(actions: DataFrame, users: DataFrame) -> tuple[DataFrame
 
 def session_visit_length_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit-length histogram; the per-session tally is written beside it."""
-    histogram, tally = visit_length_report(
-        inputs.actions(spark, data_dir), inputs.users(spark, data_dir)
-    )
-    tally.write.parquet(work_dir(spark, "session_tally"))
-    return histogram
+    return visit_length_report(inputs.actions(spark, data_dir), inputs.users(spark, data_dir))[0]
 
 
 def sessions_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +100,8 @@ def hourly_quota(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_sample_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: its quota and the drawn session ids (empty when the quota is 0)."""
-    joined = materialize(_joined(spark, data_dir), "joined_sessions")
-    return sampling.sample_by_hour(joined)
+    joined = _joined(spark, data_dir).select("session_id", "start_time", *S.PROFILE_COLUMNS)
+    return sampling.sample_by_hour(materialize(joined, "joined_sessions"))
 
 
 def sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +124,12 @@ def random_extract(
     """The daily proportional sample, its hourly quotas and its total size.
 
     The joined sessions feed both the quotas and the draw, so they are
-    computed once and materialized.
+    computed once and written with the sample's own columns only; keywords
+    and categories are never gathered. The quotas are written once too.
     """
-    joined = materialize(_joined_sessions(actions, users), "joined_sessions")
-    quota = sampling.hourly_quota(joined, per_day)
+    joined = _joined_sessions(actions, users).select(*SAMPLE_COLUMNS[1:])
+    joined = materialize(joined, "joined_sessions")
+    quota = materialize(sampling.hourly_quota(joined, per_day), "hourly_quota")
     drawn = sampling.sample_sessions(joined, per_day, seed, quota).select(*SAMPLE_COLUMNS)
     return drawn, quota, sampling.sample_size(quota)
 
@@ -140,10 +137,7 @@ def random_extract(
 def session_random_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drawn sessions; the hourly quotas are written beside them and the
     total drawn is logged."""
-    drawn, quota, size = random_extract(
-        inputs.actions(spark, data_dir), inputs.users(spark, data_dir)
-    )
-    quota.write.parquet(work_dir(spark, "hourly_quota"))
+    drawn, _, size = random_extract(inputs.actions(spark, data_dir), inputs.users(spark, data_dir))
     LOG.info("sessions drawn: %d", size.first()["sessions"])
     return drawn
 

@@ -133,7 +133,7 @@ def log_archive_sequence(
 def kept_feed_records(feed: DataFrame) -> DataFrame:
     """Distinct feed records that pass the collector check, with their topic."""
     value = F.col("value")
-    kept = dedupe_feed(feed).filter(valid_log_line(value))
+    kept = dedupe_feed(feed.filter(valid_log_line(value)))
     return kept.select(value.alias("line"), topic_of(value).alias("topic"))
 
 

@@ -14,33 +14,43 @@ from pyspark.sql import functions as F
 from clickloom.schemas import EVENT_TOPIC, START_TOPIC
 
 
+def feed_records(records: DataFrame) -> DataFrame:
+    """Broker records in the collector feed's shape.
+
+    Columns: ``feed_partition``, ``record_offset``, ``broker_time`` (the
+    broker's timestamp as zone-less UTC, whatever the session's time zone),
+    ``value`` (the line as text) and ``topic``.
+    """
+    seconds = F.col("timestamp").cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return records.select(
+        F.col("partition").alias("feed_partition"),
+        F.col("offset").alias("record_offset"),
+        (epoch + F.make_dt_interval(secs=seconds)).alias("broker_time"),
+        F.col("value").cast("string").alias("value"),
+        "topic",
+    )
+
+
 def read_topics(
     spark: SparkSession,
     servers: str,
     topics: tuple[str, ...] = (START_TOPIC, EVENT_TOPIC),
     starting_offsets: str = "earliest",
 ) -> DataFrame:
-    """Stream both log topics in the collector feed's shape.
+    """Stream both log topics in the collector feed's shape (see ``feed_records``).
 
-    Columns: ``feed_partition``, ``record_offset``, ``broker_time`` (the
-    broker's timestamp as zone-less UTC), ``value`` (the line as text) and
-    ``topic``. Offsets are tracked in the streaming query's checkpoint, so a
-    restarted query resumes where the last committed batch ended.
+    Offsets are tracked in the streaming query's checkpoint, so a restarted
+    query resumes where the last committed batch ended.
     """
-    raw = (
+    records = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", starting_offsets)
         .load()
     )
-    return raw.select(
-        F.col("partition").alias("feed_partition"),
-        F.col("offset").alias("record_offset"),
-        F.convert_timezone(F.lit("UTC"), F.col("timestamp")).alias("broker_time"),
-        F.col("value").cast("string").alias("value"),
-        "topic",
-    )
+    return feed_records(records)
 
 
 def topic_records(routed: DataFrame, topic: str | None = None, line: str = "line") -> DataFrame:

@@ -53,10 +53,11 @@ def ingest_stream(feed: DataFrame) -> DataFrame:
 
     Keeps the records passing the collector's line check and tags each with
     its topic: ``feed_partition``, ``record_offset``, ``broker_time``,
-    ``line`` (the value unchanged) and ``topic``.
+    ``line`` (the value unchanged) and ``topic``. Copies are identical, so
+    rejected lines are dropped before the exchange that finds copies.
     """
     value = F.col("value")
-    kept = dedupe_feed(feed).filter(valid_log_line(value))
+    kept = dedupe_feed(feed.filter(valid_log_line(value)))
     return kept.select(
         *FEED_KEY, "broker_time", value.alias("line"), topic_of(value).alias("topic")
     )

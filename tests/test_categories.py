@@ -35,6 +35,18 @@ def test_ties_break_by_id(spark):
     assert sorted(top) == [(1, 9), (2, 5)]
 
 
+def test_ranking_is_gapless_over_many_ranges(spark):
+    stats = spark.range(3000).selectExpr("id AS category_id", "id % 7 AS clicks", "id % 3 AS orders", "0L AS pays")
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = sorted(C.category_ranking(stats).collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", adaptive)
+    expected = sorted(((-(i % 7), -(i % 3), i) for i in range(3000)))
+    assert [(r.rank, r.category_id) for r in ranked] == [(n + 1, row[2]) for n, row in enumerate(expected)]
+
+
 def test_stats_equal_three_left_joins(spark, sf001):
     actions = spark.read.parquet(f"{sf001}/visit_actions.parquet")
     ids = C.category_ids(actions)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from clickloom.functions.sql import register_sql_functions
 from clickloom.operators import logs as L
 from clickloom.plans import inputs
 from clickloom.schemas import COMMON_FIELDS, START_FIELDS
@@ -55,3 +56,27 @@ def test_flatten_equals_two_step(spark, odd_dir):
     one = L.flatten_event_logs(lines)
     two = L.explode_events(L.parse_event_logs(lines))
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
+
+
+def test_text_after_the_json_value_rejects_the_line(spark):
+    # Made-up lines: one good, then two objects, stray characters, and a second array element.
+    bodies = ['{"cm":{"mid":"1"},"et":[{"en":"ad"}]}%s' % tail for tail in ("", '{"en":"x"}', " junk}", ',{"a":1}')]
+    lines = spark.createDataFrame([("2025-06-01", f"1704067200000|{b}") for b in bodies], "dt string, line string")
+    assert L.parse_event_logs(lines).count() == 1
+    assert L.flatten_event_logs(lines).count() == 1
+    register_sql_functions(spark)
+    fields = lines.select(F.expr("base_fields(line, 'mid')").alias("f")).collect()
+    assert sorted(r.f != "" for r in fields) == [False, False, False, True]
+    events = spark.createDataFrame([('[{"en":"ad"}]',), ('[{"en":"ad"}] []',)], "et string")
+    events.createOrReplaceTempView("made_up_events")
+    assert spark.sql("SELECT f.* FROM made_up_events e, LATERAL flat_events(e.et) f").count() == 1
+    starts = spark.createDataFrame([('{"en":"start"}%s' % tail,) for tail in ("", '{"en":"start"}', " junk}")], "line string")
+    assert L.start_log_table(starts).count() == 1
+
+
+def test_pipe_inside_an_event_survives_packing(spark):
+    # Made-up line whose event text holds an escaped pipe.
+    line = '1704067200000|{"cm":{"mid":"1"},"et":[{"en":"comment","kv":{"content":"a\\u007cb"}}]}'
+    flat = L.flatten_event_logs(spark.createDataFrame([("2025-06-01", line)], "dt string, line string"))
+    again = L.flatten_event_logs(L.pack_event_lines(flat))
+    assert [r.content for r in L.event_table(again, "comment").collect()] == ["a|b"]

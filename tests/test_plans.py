@@ -53,7 +53,14 @@ def test_sample_limits_each_hour_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_hot_user_is_split_by_skew_join(spark):
+def test_sample_gathers_no_keywords(spark, sf001):
+    actions, users = inputs.actions(spark, sf001), inputs.users(spark, sf001)
+    drawn, _, _ = sessions.random_extract(actions, users)
+    assert "keywords" not in _plan(drawn) and "click_categories" not in _plan(drawn)
+
+
+@pytest.mark.parametrize("join", [S.sessions_with_users, S.session_tally])
+def test_hot_user_is_split_by_skew_join(spark, join):
     # Made-up sessions: one user holds most of them.
     rows = [(f"s{i}", 42 if i % 10 else i) for i in range(20000)]
     sess = spark.createDataFrame(rows, "session_id string, user_id long").withColumns(
@@ -79,7 +86,7 @@ def test_hot_user_is_split_by_skew_join(spark):
     for k, v in settings.items():
         spark.conf.set(k, v)
     try:
-        joined = S.sessions_with_users(sess.repartition(4), users)
+        joined = join(sess.repartition(4), users)
         assert len(joined.collect()) == 20000
         final = _plan(joined)
         assert "isFinalPlan=true" in final

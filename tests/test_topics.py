@@ -1,6 +1,23 @@
 """Broker record encoding (the broker itself is not contacted)."""
 
-from clickloom.sources.topics import topic_records
+import datetime as dt
+
+from clickloom.sources.topics import feed_records, topic_records
+
+
+def test_broker_time_is_utc_in_any_session_zone(spark):
+    # Made-up broker record, in the connector's columns.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        records = spark.sql(
+            "SELECT CAST(NULL AS BINARY) AS key, CAST('{}' AS BINARY) AS value, 'topic_start' AS topic, 3 AS partition, "
+            "7L AS offset, timestamp_micros(1762065000123456) AS timestamp, 0 AS timestampType"
+        )
+        row = feed_records(records).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tuple(row) == (3, 7, dt.datetime(2025, 11, 2, 6, 30, 0, 123456), "{}", "topic_start")
 
 
 def test_records_are_keyless_and_topic_can_be_fixed(spark):
