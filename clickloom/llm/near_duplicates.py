@@ -131,9 +131,13 @@ def linked_groups(shingles: np.ndarray, sizes: np.ndarray, percent: int = PERCEN
 
 
 def _confirmed(docs: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
-    """Links (``a``, ``b``) between documents of one candidate ``root`` that hold on their full sets."""
+    """Links (``a``, ``b``) between documents of one candidate ``root`` that hold on their full sets.
+
+    The dealt candidates are written first: the planner then knows their size, and
+    while they are few it sends them to the texts instead of moving all texts.
+    """
     sized = candidates.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
-    dealt = candidates.join(sized, "root").select("node", "root", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"))
+    dealt = materialize(candidates.join(sized, "root").select("node", "root", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")), "near-dealt")
     texts = docs.join(dealt, docs["doc_id"] == dealt["node"]).select("node", "root", "blocks", "block", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +160,7 @@ def _confirmed(docs: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
     pairs = full.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     cells = pairs.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     found = materialize(cells.groupBy("root", "low", "high").applyInArrow(links, "a long, b long"), "near-links")
-    return found if sized.filter("blocks > 1").isEmpty() else components(found).select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return found if dealt.filter("blocks > 1").isEmpty() else components(found).select(F.col("node").alias("a"), F.col("root").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
@@ -171,6 +175,7 @@ def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
     first = materialize(some.groupBy("print").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")), "distinct-sets")
     keyed = first.select("node", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most").select("key", "least")
+    shared = materialize(shared, "shared-keys")
     proposed = components(keyed.join(shared, "key").select(F.col("node").alias("a"), F.col("least").alias("b")))
     candidates = materialize(proposed.join(first.select("node", "n_shingles"), "node"), "near-candidates")
     links = _confirmed(docs.select("doc_id", "text"), candidates, n)
