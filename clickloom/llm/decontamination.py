@@ -142,7 +142,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, set_
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` without the documents that repeat a benchmark window; rows and columns stay as they are otherwise."""
     found = find_leaks(docs, benchmark, window).filter(F.size("spans") > 0).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("_leaked"), "left_anti")
+    return docs.join(found, docs["doc_id"] == found["_leaked"], "left_anti")
 
 
 def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -84,15 +84,20 @@ def cells(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     return doc[first], first - at[doc[first]], count, names.of(core, core + LENGTH - CELL + 1), names.of(first, first + count - 1 + LENGTH)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and a ``key`` that also tells apart different texts under one id, or under none."""
+    return docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"))
+
+
 def _all_cells(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch):
                 doc, first, count, core, whole = cells(*text_bytes(part["text"]))
-                ids = part["doc_id"].cast(pa.int64()).to_numpy()[doc]
+                ids = part["key"].to_numpy()[doc]
                 yield pa.record_batch({"id": pa.array(ids), "first": pa.array(first, pa.int32()), "places": pa.array(count, pa.int32()), "core": pa.array(core.astype(np.int64)), "whole": pa.array(whole.astype(np.int64))})
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "id long, first int, places int, core long, whole long")
+    return _keyed(docs).select("key", "text").mapInArrow(scan, "id long, first int, places int, core long, whole long")
 
 
 def _place_names(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -111,7 +116,7 @@ def _place_names(docs: DataFrame, chosen: DataFrame) -> DataFrame:
                 yield pa.record_batch({"name": pa.array(Names(data).of(start, start + LENGTH).astype(np.int64)), "whole": pa.array(np.repeat(whole, count)), "step": pa.array(step, pa.int32())})
 
     own = chosen.groupBy("id").agg(F.collect_list(F.struct("first", "places", "whole")).alias("cells"))
-    return docs.join(own, docs["doc_id"] == own["id"]).select("text", "cells").mapInArrow(scan, "name long, whole long, step int")
+    return _keyed(docs).join(own, F.col("key") == F.col("id")).select("text", "cells").mapInArrow(scan, "name long, whole long, step int")
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
@@ -138,7 +143,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     keep nothing and lose nothing; other columns are ignored.
     """
     runs = repeated_places(docs).groupBy("id").agg(F.sort_array(F.collect_list(F.struct("first", "places"))).alias("runs"))
-    joined = docs.select("doc_id", "text").join(runs, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "runs")
+    joined = _keyed(docs).join(runs, F.col("key") == F.col("id"), "left").select("doc_id", "text", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -210,7 +210,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents predicted to be toxic, all columns as they are."""
     toxic = materialize(score_toxicity(docs, labels).filter("predicted = 1").select(F.col("doc_id").alias("_toxic")), "toxic")
-    return docs.join(toxic, F.col("doc_id") == F.col("_toxic"), "left_anti")
+    return docs.join(toxic, docs["doc_id"] == toxic["_toxic"], "left_anti")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
