@@ -32,6 +32,8 @@ from clickloom.session import materialize
 CHUNKS, WIDTH = 8, 5
 PERCENT = 80
 BLOCK = 4_000_000
+#: Most rows of the table that tells which texts to move; each stands for 64 hash values.
+FILTER_ROWS = 1 << 20
 _SALTS = np.random.default_rng(5).integers(0, 2**63, (2, CHUNKS * WIDTH), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -130,15 +132,28 @@ def linked_groups(shingles: np.ndarray, sizes: np.ndarray, percent: int = PERCEN
     return out
 
 
+def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents in ``nodes``, and of a few others.
+
+    Every node sets one bit of a table of bounded size, which goes to all texts.
+    The more nodes there are, the more other documents pass as well; none is missed.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(64 * FILTER_ROWS))
+    bit = F.expr("shiftleft(1L, cast(_slot % 64 as int))")
+    row = F.floor(F.col("_slot") / 64)
+    marked = nodes.select(slot("node").alias("_slot")).groupBy(row.alias("_marked")).agg(F.bit_or(bit).alias("_bits"))
+    texts = docs.select("doc_id", "text", slot("doc_id").alias("_slot"))
+    return texts.join(F.broadcast(marked), (row == F.col("_marked")) & (F.col("_bits").bitwiseAND(bit) != 0)).select("doc_id", "text")
+
+
 def _confirmed(docs: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
     """Links (``a``, ``b``) between documents of one candidate ``root`` that hold on their full sets.
 
-    The dealt candidates are written first: the planner then knows their size, and
-    while they are few it sends them to the texts instead of moving all texts.
+    Only texts of candidates are moved.
     """
     sized = candidates.groupBy("root").agg(F.ceil(F.sum("n_shingles") / BLOCK).alias("blocks"))
     dealt = materialize(candidates.join(sized, "root").select("node", "root", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")), "near-dealt")
-    texts = docs.join(dealt, docs["doc_id"] == dealt["node"]).select("node", "root", "blocks", "block", "text")
+    texts = _texts_of(docs, dealt).join(dealt, F.col("doc_id") == F.col("node")).select("node", "root", "blocks", "block", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +203,7 @@ def near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, n: int = 5) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns as they are."""
     dropped = near_duplicates(docs, n).filter("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return docs.join(dropped, docs["doc_id"] == dropped["_dropped"], "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
