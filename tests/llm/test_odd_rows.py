@@ -44,6 +44,14 @@ def test_every_row_is_mixed_and_placed(docs, labels):
     assert placed.count() == docs.count() and placed.distinct().count() == docs.count()
 
 
+def test_texts_under_one_id_or_none_lose_only_their_own_repeats(spark):
+    passage = sentence(7, 150)
+    texts = [(1, passage + " first"), (1, "short"), (None, "x " + passage), (None, sentence(8, 150)), (2, None)]
+    left = repeated_text.remove_repeats(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert len(passage) >= repeated_text.LENGTH
+    assert sorted(bytes(r.kept).decode().strip() for r in left) == sorted(["first", "short", "x", sentence(8, 150), ""])
+
+
 def test_every_row_is_scanned(docs):
     n = docs.count()
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
