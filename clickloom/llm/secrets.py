@@ -2,21 +2,22 @@
 
 Three formats are found by pattern: values assigned to a name like ``password``,
 cloud access ids and long runs of hex digits. Beyond them, every long unbroken
-string is put through a battery of tests. Its encoding (hex, base32 or base64)
-is inferred from its characters, and each test asks how likely ordinary text
-would look as random as this string does:
-
-* chi-squared: its characters are spread over the alphabet more evenly than the
-  letters of a language;
-* runs: it changes between lower case, upper case, digits and signs more often
-  than names and paths do;
-* serial correlation: neighbouring characters are less alike than in counters
-  and alphabets.
-
-The string has to pass all three, so its p-value is the largest. Thresholds
-follow from all strings of the corpus: within each class of length, the false
-discovery rate is held at ``FALSE_RATE`` (Benjamini and Hochberg), on counts of
-p-values that have a fixed number of rows.
+string is tested. Its encoding (hex, base32 or base64) is inferred from its
+characters. Its p-value compares two chances of writing just this string: by
+ordinary text, whose letter pairs are counted over all documents, and by drawing
+each character evenly from the encoding. Ordinary strings reach a quotient below
+``p`` with a chance of at most ``p``, whatever their encoding and length.
+
+Patterns such as rulers and counters are unlikely in text, but not random
+either. So a string also has to pass a battery of tests for randomness:
+
+* chi-squared: its characters are spread evenly over the alphabet;
+* runs: lower case, upper case, digits and signs are mixed, not in blocks;
+* serial correlation: neighbouring characters don't depend on each other.
+
+Thresholds follow from all strings of the corpus: within each class of length,
+the false discovery rate is held at ``FALSE_RATE`` (Benjamini and Hochberg), on
+counts of p-values that have a fixed number of rows.
 
 Only built-in functions run on the executors.
 """
@@ -24,6 +25,7 @@ Only built-in functions run on the executors.
 from __future__ import annotations
 
 from functools import reduce
+from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +46,14 @@ LENGTH_CLASSES = [32, 64]
 P_STEPS = 4
 P_LIMIT = 15
 
-#: Ordinary text: chance that two letters of it are equal, that a character changes its kind, and the correlation of a pattern.
-EQUAL_LETTERS, KIND_CHANGE, PATTERN_CORRELATION = 0.065, 0.15, 0.9
+#: Chance that a character of an ordinary name or path begins a new word or changes its kind.
+KIND_CHANGE = 0.15
+#: Standard deviations from the mean up to which a string passes as random; fewer than one random string in 1,000 lies beyond.
+DEVIATION = 6
+SIGNS = "+/_=-"
+LOWER_CASE, UPPER_CASE, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+#: Texts are cut into pieces of this many characters for counting.
+PIECE = 4096
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -73,14 +81,44 @@ def known_spans(text: Column) -> dict[str, Column]:
     return spans
 
 
-def _below(z: Column) -> Column:
-    """Chance that a normal variable lies under ``z`` (closed form, exact to a few parts in a thousand in both tails)."""
-    x = F.abs(z)
-    tail = F.exp(-x * x / 2) / (1.64 * x + F.sqrt(0.76 * x * x + 4))
-    return F.when(z < 0, tail).otherwise(1 - tail)
+def letter_chances(text: Column, docs: DataFrame) -> list[float]:
+    """Log chances of the letters a to z in ordinary text: at the start of a word, then after a, after b and so on."""
+    pieces = docs.select(F.explode(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("piece"))
+    pairs = pieces.select(F.explode(F.regexp_extract_all(F.lower("piece"), F.lit("[a-z]{2}"), F.lit(0))).alias("pair"))
+    counts = {a + b: 1 for a in LOWER_CASE for b in LOWER_CASE}
+    for r in pairs.groupBy("pair").count().collect():
+        counts[r["pair"]] += r["count"]
+    after = [[counts[a + b] for b in LOWER_CASE] for a in LOWER_CASE]
+    return [log(n / sum(row)) for row in [list(map(sum, after)), *after] for n in row]
+
+
+def _kinds(text: Column) -> Column:
+    return F.translate(text, LOWER_CASE + UPPER_CASE + DIGITS + SIGNS, "a" * 26 + "A" * 26 + "0" * 10 + "-" * 5)
+
+
+def _runs(kinds: Column) -> Column:
+    return F.length(F.regexp_replace(kinds, r"(.)\1*", "x")).cast("double")
 
 
-def _figures(text: Column) -> Column:
+def _text_chance(text: Column, chances: list[float]) -> Column:
+    """Log chance that ordinary text writes ``text``: of its kinds of characters, and of each character within its kind."""
+    # "fileNameID" is read as "file", "Name" and "ID"; a capital before small letters counts as one of them.
+    words = F.regexp_replace(text, "(?<=[a-z])(?=[A-Z][a-z])", " ")
+    breaks = F.length(words) - F.length(text)
+    changes = _runs(_kinds(F.regexp_replace(words, "[A-Z](?=[a-z])", "a"))) - 1 - breaks
+    kinds = -log(5) + changes * log(KIND_CHANGE / 4) + (F.length(text) - 1 - changes) * log(1 - KIND_CHANGE)
+    table = F.array(*map(F.lit, chances))
+
+    def add(a: Column, c: Column) -> Column:
+        letter = F.when(c.between("a", "z"), F.ascii(c) - 96).otherwise(0)
+        chance = F.when(letter > 0, F.get(table, a["last"] * 26 + letter - 1)).when(c == " ", 0.0).when(c.between("0", "9"), -log(10)).otherwise(-log(len(SIGNS)))
+        return F.struct(letter.alias("last"), (a["sum"] + chance).alias("sum"))
+
+    letters = F.filter(F.split(F.lower(words), ""), lambda c: c != "")
+    return kinds + F.aggregate(letters, F.struct(F.lit(0).alias("last"), F.lit(0.0).alias("sum")), add, lambda a: a["sum"])
+
+
+def _figures(text: Column, chances: list[float]) -> Column:
     """What the tests need of a string, each gathered in one pass over its characters."""
     zero = F.lit(0.0)
     start = F.struct(F.lit(None).cast("double").alias("last"), zero.alias("sum"), zero.alias("squares"), zero.alias("steps"))
@@ -89,29 +127,36 @@ def _figures(text: Column) -> Column:
         code = F.ascii(c).cast("double")
         return F.struct(code.alias("last"), (a["sum"] + code).alias("sum"), (a["squares"] + code * code).alias("squares"), (a["steps"] + F.coalesce(a["last"] * code, zero)).alias("steps"))
 
-    kinds = F.translate(text, "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", "a" * 26 + "A" * 26 + "0" * 10)
+    count = lambda t, c: (F.length(t) - F.length(F.replace(t, c, F.lit("")))).cast("double")
     return F.struct(
         F.length(text).cast("double").alias("n"),
         F.when(text.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(text.rlike("^[A-Z2-7=]+$"), 32.0).otherwise(64.0).alias("symbols"),
-        F.aggregate(F.array_distinct(F.split(text, "")), zero, lambda a, c: a + F.when(c == "", 0.0).otherwise(F.pow(F.length(text) - F.length(F.replace(text, c, F.lit(""))), F.lit(2.0)))).alias("equal"),
-        (F.length(F.regexp_replace(kinds, r"(.)\1*", "x")) - 1).cast("double").alias("changes"),
+        _text_chance(text, chances).alias("text_chance"),
+        F.aggregate(F.array_distinct(F.split(text, "")), zero, lambda a, c: a + F.when(c == "", 0.0).otherwise(F.pow(count(text, c), F.lit(2.0)))).alias("equal"),
+        _runs(_kinds(text)).alias("runs"),
+        F.transform(F.array(*map(F.lit, "aA0-")), lambda c: count(_kinds(text), c)).alias("kinds"),
+        F.ascii(text).cast("double").alias("first"),
         F.aggregate(F.filter(F.split(text, ""), lambda c: c != ""), start, add).alias("codes"),
     )
 
 
+def passes_as_random(f: Column) -> Column:
+    """Whether the string behind ``_figures`` passes the battery of tests for randomness."""
+    n, codes, free = f["n"], f["codes"], f["symbols"] - 1
+    even = f["symbols"] / n * f["equal"] - n <= free + DEVIATION * F.sqrt(2 * free * (n - 1) / n)
+    power = lambda k: F.aggregate(f["kinds"], F.lit(0.0), lambda a, c: a + F.pow(c, F.lit(float(k))))
+    squares, cubes = power(2), power(3)
+    spread = (squares * (squares + n * (n + 1)) - 2 * n * cubes - n * n * n) / (n * n * (n - 1))
+    mixed = f["runs"] >= n + 1 - squares / n - DEVIATION * F.sqrt(F.greatest(spread, F.lit(0.0))) - 1e-6
+    m, before, after = n - 1, codes["sum"] - codes["last"], codes["sum"] - f["first"]
+    spreads = (m * (codes["squares"] - codes["last"] * codes["last"]) - before * before) * (m * (codes["squares"] - f["first"] * f["first"]) - after * after)
+    correlation = F.when(spreads > 0, F.abs(m * codes["steps"] - before * after) / F.sqrt(spreads)).otherwise(1.0)
+    return even & mixed & (F.atanh(F.least(correlation, F.lit(1 - 1e-12))) * F.sqrt(n - 4) <= DEVIATION)
+
+
 def text_likeness(f: Column) -> Column:
-    """p-value of the battery, from a string's ``_figures``: the chance that ordinary text looks as random."""
-    n, codes = f["n"], f["codes"]
-    pairs = n * (n - 1) / 2
-    usual = F.greatest(F.lit(EQUAL_LETTERS), 1.3 / f["symbols"])
-    chi = f["symbols"] / n * f["equal"] - n
-    expected = f["symbols"] / n * (2 * pairs * usual + n) - n
-    even = _below((chi - expected) / (f["symbols"] / n * 2 * F.sqrt(pairs * usual * (1 - usual))))
-    mixed = _below(((n - 1) * KIND_CHANGE - f["changes"]) / F.sqrt((n - 1) * KIND_CHANGE * (1 - KIND_CHANGE)))
-    mean = codes["sum"] / n
-    variance = codes["squares"] / n - mean * mean
-    correlation = F.when(variance > 0, (codes["steps"] / (n - 1) - mean * mean) / variance).otherwise(1.0)
-    return F.greatest(even, mixed, _below((F.abs(correlation) - PATTERN_CORRELATION) * F.sqrt(n)))
+    """p-value from a string's ``_figures``: a bound on the chance that ordinary text looks as random; 1 for patterns."""
+    return F.when(passes_as_random(f), F.exp(F.least(f["text_chance"] + f["n"] * F.log(f["symbols"]), F.lit(0.0)))).otherwise(1.0)
 
 
 def _step(p: Column) -> Column:
@@ -145,10 +190,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     none; an empty table gives an empty result; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
+    chances = letter_chances(text, docs)
     bare = lambda spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
     length_class = lambda t: reduce(lambda a, b: a + b, [(F.length(t) >= n).cast("int") for n in LENGTH_CLASSES])
     measured = lambda spans: F.transform(
-        spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), length_class(s["text"]).alias("length_class"), _figures(s["text"]).alias("figures"))
+        spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), length_class(s["text"]).alias("length_class"), _figures(s["text"], chances).alias("figures"))
     )
     tested = lambda spans: F.transform(
         measured(spans), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["length_class"].alias("length_class"), _step(text_likeness(s["figures"])).alias("step"))

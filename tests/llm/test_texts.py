@@ -5,6 +5,8 @@ import re
 from base64 import b64encode
 from collections import Counter
 from hashlib import sha384
+from random import Random
+from string import ascii_letters, ascii_uppercase, digits
 
 import pyarrow as pa
 import pytest
@@ -117,3 +119,21 @@ def test_secrets(spark):
         assert [tuple(s) for s in r["assign"]] == [m.span() for m in value]
         assert [tuple(s) for s in r["hex"]] == [m.span() for m in re.finditer("[0-9a-f]{16,}", text)]
         assert [text[a:b] for a, b in r["random"]] == ([random] if r.doc_id == 4 else [])
+
+
+def test_short_random_strings_are_found_among_ordinary_ones(spark):
+    # All keys here are made up for the test.
+    words = """the people of this small town have always known that nothing about weather could ever change their daily work because every morning
+    brings another question from children who want to understand where rivers begin and why mountains stand still under heavy winter snow while
+    travellers passing through number request buffer window message service account handler should return value without further delay""".split()
+    draw = Random(7)
+    pick = lambda n: [draw.choice(words) for _ in range(n)]
+    name = [lambda w: "_".join(w), lambda w: "/".join(w), lambda w: "".join(x.title() for x in w), lambda w: "_".join(w).upper(), lambda w: "-".join(w) + "/2024/07/15"]
+    ordinary = [name[i % 5](pick(5)) for i in range(3000)] + ["-" * 40, "=" * 25, "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "ACGT" * 8, "x" * 30]
+    alphabets = {"hex": "0123456789ABCDEF", "base32": ascii_uppercase + "234567", "base64": ascii_letters + digits + "+/"}
+    keys = ["".join(draw.choices(letters, k=n)) for letters in alphabets.values() for n in (20, 24, 32, 40) for _ in range(25)]
+    texts = [" ".join([*pick(20), s, *pick(20)]) for s in ordinary + keys]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    shown = {texts[r.doc_id][a:b] for r in found for a, b in r["random"]}
+    assert not shown & set(ordinary)
+    assert len(shown & set(keys)) >= 0.98 * len(keys)
