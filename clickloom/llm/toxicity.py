@@ -1,10 +1,12 @@
 """Toxicity scores for documents, on text restored from disguises.
 
 Abuse is often disguised: digits and signs for letters (``1d10t``), stretched
-letters (``iiidiot``), or letters set apart (``i.d.i.o.t``, ``i d i o t``). A
-disguised word is read as the output of a noisy channel: every character may
+letters (``iiidiot``), or letters set apart (``i.d.i.o.t``, ``i d 1 0 t``, ``id iot``).
+A disguised word is read as the output of a noisy channel: every character may
 stand for one of several letters or for none, and a Viterbi search finds the
-likeliest letters under a character model counted over all documents.
+likeliest letters under a character model counted over all documents. Disguised
+fields, and short fields in a row, are also searched for whole words among the
+marks; rows of fields that clean documents use, like "lo se", don't count.
 
 A word, plain or restored, is scored by its beginnings and its whole form. Which
 of these mark toxic documents is learned from labelled rows: a mark's weight is
@@ -14,8 +16,9 @@ mark of a document is its score.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import log
 from zlib import crc32
 
@@ -25,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.llm.tables import read_table
-from clickloom.llm.words import LOWER, SPACED, Words, parts, text_bytes
+from clickloom.llm.words import ALPHANUMERIC, BASE, LOWER, SPACED, Words, mix, parts, text_bytes
 from clickloom.session import materialize
 
 #: Most labelled rows used to learn the marks, and most marks considered.
@@ -38,6 +41,10 @@ SLOTS = 1 << 20
 
 #: Letters that a digit or sign can stand for.
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
+#: Where a field is split: at all punctuation, and at what can't stand for a letter.
+BREAKS = [re.compile(r"[\W_]+"), re.compile(r"(?:(?![@$!|+(])[\W_])+")]
+#: Most letters of a field that can be a piece of a word set apart.
+SHORT = 3
 KEPT, CHANGED, DROPPED, REPEATED = log(0.9), log(0.5), log(0.05), log(0.3)
 LETTERS = np.zeros(256, np.int64)
 LETTERS[97:123] = np.arange(1, 27)
@@ -64,13 +71,15 @@ def letter_pairs(docs: DataFrame) -> np.ndarray:
 
 def restore(word: str, pairs: np.ndarray) -> str:
     """The likeliest letters behind ``word``, which is in lower case."""
-    best: dict[str, tuple[float, str]] = {"": (0.0, "")}
+    # A state is the last letter; its text is a chain of letters, so that long words take time in proportion.
+    best: dict[str, tuple[float, tuple | None]] = {"": (0.0, None)}
     code = lambda c: int(LETTERS[ord(c)]) if c and ord(c) < 128 else 27 if c else 0
-    for c in word:
-        step: dict[str, tuple[float, str]] = {}
+    # Each further repeat of a character is decided like the second one.
+    for c in re.sub(r"(.)\1{2,}", r"\1\1", word):
+        step: dict[str, tuple[float, tuple | None]] = {}
         options = [(c, KEPT)] if c.isalpha() else [(x, CHANGED) for x in DISGUISES.get(c, "")]
         for last, (score, text) in best.items():
-            ways = [(x, score + cost + pairs[code(last), code(x)], text + x) for x, cost in options]
+            ways = [(x, score + cost + pairs[code(last), code(x)], (text, x)) for x, cost in options]
             if not c.isalpha():
                 ways.append((last, score + DROPPED, text))
             elif c == last:
@@ -79,7 +88,11 @@ def restore(word: str, pairs: np.ndarray) -> str:
                 if x not in step or s > step[x][0]:
                     step[x] = (s, t)
         best = step
-    return max(best.values())[1]
+    text, letters = max(best.values(), key=lambda way: way[0])[1], []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def signs(word: str) -> list[str]:
@@ -90,11 +103,15 @@ def signs(word: str) -> list[str]:
 def readings(word: str, pairs: np.ndarray) -> set[str]:
     """A word without the signs around it, and if it looks disguised, its restored form."""
     word = word.lower()
+    return reading(word, pairs)
+
+
+def reading(word: str, pairs: np.ndarray) -> set[str]:
     bare = word.strip("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
     found = {bare}
     if word[:1] in DISGUISES and word[1:2].isalpha():
         bare = word[0] + bare.removeprefix(word[0])
-    stretched = any(a == b == c for a, b, c in zip(bare, bare[1:], bare[2:]))
+    stretched = re.search(r"(.)\1\1", bare)
     if 3 < len(bare) < 40 and (stretched or not bare.isalpha()) and any(c.isalpha() for c in bare):
         found.add(restore(bare, pairs))
     return found
@@ -130,7 +147,17 @@ def learn_marks(docs: DataFrame, labels: DataFrame, pairs: np.ndarray) -> dict[s
 
     toxic = rows.filter("toxic = 1").select(F.udf(marked, "own array<string>, sketch array<long>")("text").alias("t"))
     counts = Counter(s for own in without_copies([tuple(r["t"]) for r in toxic.collect()]) for s in own)
-    return {s: w for s, w in weights.items() if counts[s] >= LEAST_TEXTS}
+    marks = {s: w for s, w in weights.items() if counts[s] >= LEAST_TEXTS}
+
+    def usual(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(marks, pairs)
+        for batch in batches:
+            for part in parts(batch):
+                yield pa.record_batch({"phrase": pa.array({phrase for _, phrase, _ in scorer.set_apart(Words(part["text"], SPACED))}, pa.string())})
+
+    # A phrase of clean texts has no weight; its spaces keep it apart from the signs.
+    clean = rows.filter("toxic = 0").select("text").mapInArrow(usual, "phrase string").distinct()
+    return marks | {r["phrase"]: 0.0 for r in clean.collect()}
 
 
 def without_copies(texts: list[tuple[list[str], list[int]]]) -> list[list[str]]:
@@ -154,37 +181,92 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 4 == 2
 
 
+class Known:
+    """Values of hashes seen before, in a table of fixed size."""
+
+    def __init__(self):
+        self.keys, self.values = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS)
+
+    def get(self, hashes: np.ndarray, value: Callable[[int], float]) -> np.ndarray:
+        """The value of each hash; ``value`` gives it from the place of a hash that is new."""
+        slot = (hashes & np.uint64(SLOTS - 1)).astype(np.int64)
+        values = self.values[slot]
+        new = np.flatnonzero(self.keys[slot] != hashes)
+        if len(new):
+            own, first, of = np.unique(hashes[new], return_index=True, return_inverse=True)
+            found = np.array([value(i) for i in new[first].tolist()], float)
+            values[new] = found[of]
+            at = slot[new[first]]
+            self.keys[at], self.values[at] = own, found
+        return values
+
+
 class Scorer:
-    """Strongest mark of each text; weights of words seen before lie in a table of fixed size."""
+    """Strongest mark of each text."""
 
     def __init__(self, marks: dict[str, float], pairs: np.ndarray):
         self.marks, self.pairs = marks, pairs
-        self.keys, self.weights = np.zeros(SLOTS, np.uint64), np.zeros(SLOTS)
+        self.words, self.openings = Known(), Known()
+        self.whole = {m[:-1]: w for m, w in marks.items() if m.endswith(".") and " " not in m and len(m) > 4}
+        self.begun = {m[:n] for m in self.whole for n in range(len(m) + 1)}
 
     def word(self, word: str) -> float:
-        return max((self.marks.get(s, 0.0) for r in readings(word, self.pairs) for s in signs(r)), default=0.0)
+        found = max((self.marks.get(s, 0.0) for r in readings(word, self.pairs) for s in signs(r)), default=0.0)
+        pieces = [p for p in BREAKS[1].split(word.lower()) if p]
+        for k, piece in enumerate(pieces):
+            if not piece.isalpha() and any(map(str.isalpha, piece)):
+                found = max([found, *(self.whole.get(b, 0.0) for b in self.spelled({""}, piece))])
+            found = max(found, self.joined(pieces[k:])[1])
+        return found
+
+    def spelled(self, begun: set[str], field: str) -> set[str]:
+        """The beginnings of marks that ``field`` can carry on from those in ``begun``."""
+        for c in field:
+            letters = c if c.isalpha() else DISGUISES.get(c, "")
+            stay = {b for b in begun if not c.isalpha() or b.endswith(c)}
+            begun = stay | {b + x for b in begun for x in letters if b + x in self.begun}
+            if not begun:
+                break
+        return begun - {""}
+
+    def joined(self, fields: Iterable[str]) -> tuple[str, float]:
+        """The first fields that spell a marked word together, all of them short, and its weight."""
+        begun, seen, own, lettered = {""}, set(), [], False
+        for field in fields:
+            begun = self.spelled(begun, field)
+            if not begun or len(field.rstrip(".,;:!?")) > SHORT:
+                break
+            own.append(field)
+            lettered = lettered or any(map(str.isalpha, field))
+            # A word spelled by fewer fields isn't spelled anew by digits and signs after it.
+            weight = max((self.whole.get(b, 0.0) for b in begun - seen), default=0.0)
+            seen |= begun & self.whole.keys()
+            if weight and lettered and len(own) > 1 and (phrase := " ".join(own)) not in self.marks:
+                return phrase, weight
+        return "", 0.0
+
+    def set_apart(self, words: Words) -> Iterator[tuple[int, str, float]]:
+        """Row, fields and weight of the words set apart by spaces."""
+        data = words.data.tobytes()
+        field = lambda i: data[words.start[i] : words.end[i]].decode().lower()
+        # They begin where two short fields in a row can begin a mark.
+        short = words.end - words.start - (~ALPHANUMERIC[words.data[words.end - 1]]).astype(int) <= SHORT
+        first = np.flatnonzero(short[:-1] & short[1:] & (words.doc[:-1] == words.doc[1:]))
+        opens = self.openings.get(mix(words.hash[first] * BASE + words.hash[first + 1]), lambda i: bool(self.spelled(self.spelled({""}, field(first[i])), field(first[i] + 1))))
+        ends = np.cumsum(words.counts)
+        for k in first[opens > 0].tolist():
+            phrase, weight = self.joined(map(field, range(k, ends[words.doc[k]])))
+            if weight:
+                yield words.doc[k], phrase, weight
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         words = Words(texts, SPACED)
-        slot = (words.hash & np.uint64(SLOTS - 1)).astype(np.int64)
-        weights = self.weights[slot]
-        new = np.flatnonzero(self.keys[slot] != words.hash)
-        hashes, first, of = np.unique(words.hash[new], return_index=True, return_inverse=True)
-        at, data = new[first], words.data.tobytes()
-        found = np.array([self.word(data[s:e].decode()) for s, e in zip(words.start[at].tolist(), words.end[at].tolist())])
-        if len(new):
-            weights[new] = found[of]
-            self.keys[slot[at]], self.weights[slot[at]] = hashes, found
+        data = words.data.tobytes()
+        weights = self.words.get(words.hash, lambda i: self.word(data[words.start[i] : words.end[i]].decode()))
         best = np.full(len(texts), NO_MARK)
         np.maximum.at(best, words.doc[weights > 0], weights[weights > 0])
-        # Single letters in a row are read as one word.
-        single = np.concatenate([[False], (words.end - words.start == 1) & (LETTERS[words.data[words.start]] > 0), [False]])
-        starts, ends = np.flatnonzero(single[1:] & ~single[:-1]), np.flatnonzero(~single[1:] & single[:-1])
-        for s, e in zip(starts[ends - starts > 3], ends[ends - starts > 3]):
-            for doc in np.unique(words.doc[s:e]):
-                own = s + np.flatnonzero(words.doc[s:e] == doc)
-                letters = words.data[words.start[own]].tobytes().decode()
-                best[doc] = max([best[doc], *(self.marks.get(letters[k:j] + ".", 0.0) for k in range(len(letters) - 3) for j in range(k + 4, min(len(letters), k + 12) + 1))])
+        for doc, _, weight in self.set_apart(words):
+            best[doc] = max(best[doc], weight)
         return best
 
 
