@@ -101,9 +101,14 @@ def signs(word: str) -> list[str]:
 
 
 def readings(word: str, pairs: np.ndarray) -> set[str]:
-    """A word without the signs around it, and if it looks disguised, its restored form."""
+    """A word and its parts between punctuation, without the signs around them, and restored where they look disguised."""
     word = word.lower()
-    return reading(word, pairs)
+    found = reading(word, pairs)
+    if not word.isalnum():
+        for part in {p for at in BREAKS for p in at.split(word)} - {word}:
+            if len(part) > SHORT or sum(map(str.isalpha, part)) > 1:
+                found |= reading(part, pairs)
+    return found
 
 
 def reading(word: str, pairs: np.ndarray) -> set[str]:
@@ -112,7 +117,7 @@ def reading(word: str, pairs: np.ndarray) -> set[str]:
     if word[:1] in DISGUISES and word[1:2].isalpha():
         bare = word[0] + bare.removeprefix(word[0])
     stretched = re.search(r"(.)\1\1", bare)
-    if 3 < len(bare) < 40 and (stretched or not bare.isalpha()) and any(c.isalpha() for c in bare):
+    if len(bare) > 3 and (stretched or not bare.isalpha()) and any(c.isalpha() for c in bare):
         found.add(restore(bare, pairs))
     return found
 
