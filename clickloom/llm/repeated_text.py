@@ -1,12 +1,11 @@
-"""Remove long strings that occur more than once, by prefix doubling over places.
+"""Remove long strings that occur more than once, by anchored fingerprints.
 
-Every place of a text is named by the string that begins there. Names of short
-strings are joined into names of strings twice as long, and places whose string
-is already unique drop out before the next length, until the threshold
-(``LENGTH`` bytes) is reached.
+Every place of a text is named by a hash of the string that begins there. Names
+are doubled up to ``SHORT`` bytes within a text; strings of the full length
+(``LENGTH`` bytes) are named by a rolling hash.
 
-Naming every place at every length would move many times the text, so places are
-compared in cells. A string's anchor is the place in it with the smallest name of
+Comparing every place between documents would move many times the text, so
+places are compared in cells. A string's anchor is the place in it with the smallest name of
 ``SHORT`` bytes, which is the same wherever the string occurs. Neighbouring
 strings with one anchor form cells of at most ``CELL`` places; all of them
 contain the cell's core. A cell whose core occurs nowhere else is settled, one
