@@ -1,13 +1,14 @@
-"""Nearest vectors by multi-index hashing of learned binary codes.
+"""Nearest vectors by learned binary codes.
 
 Vectors are turned by several learned rotations, and the signs of the turned
 components form a binary code. A code is cut into substrings of 16 bits. If two
 codes differ in at most ``r`` bits, one of the substrings differs in at most
-``r // substrings`` bits, so probing each substring's index up to that distance
-finds every code within the radius; what is found is ranked by exact cosine.
+``r // substrings`` bits, so no code within the radius is lost if only those are
+measured in full. Each query is compared with all codes, without an index; what
+is found is ranked by exact cosine.
 
 Rotations and radius are learned from a bounded sample (``SAMPLE`` vectors).
-Every vector is indexed. Queries and vectors meet in cells, a block of each, so
+Every vector has a code. Queries and vectors meet in cells, a block of each, so
 that a task's memory stays the same however many there are.
 """
 
