@@ -8,6 +8,11 @@ stops after the first value, though, so ``parse`` checks that nothing follows.
 Text extraction follows one rule everywhere: a JSON string gives its value,
 a number or boolean gives its JSON spelling, an object or array gives its
 JSON text, and a JSON null or a missing key gives null.
+
+A variant holds the value of a number, not its spelling: ``2.0`` would come back
+as ``2``. Numbers whose spelling would change are therefore parsed as strings
+behind a mark, a code point that Unicode reserves from use in texts, and the
+mark is taken off again wherever text is made from a variant.
 """
 
 from __future__ import annotations
@@ -19,6 +24,28 @@ from pyspark.sql import functions as F
 _INT_TEXT_RE = r"^-?[0-9]+\z"
 
 
+MARK = "\ufdd0"
+
+# A number with a fraction, an exponent, a minus before zero or too many digits for a bigint.
+_RESPELLED_RE = r"[:,\[]\s*-?(?:0|[0-9]+[.eE]|[0-9]{18})"
+# From the last number on: signs and whole strings, then the next number, if it is a valid value.
+_NUMBER_RE = (
+    r"\G((?:[^\"0-9-]++|\"(?:[^\"\\]++|\\.)*+\")*+)"
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*(?:[,}\]]|\z))"
+)
+_MARKED_RE = f'"{MARK}([^"]*)"'
+
+
+def mark_numbers(text: Column) -> Column:
+    """JSON text with all numbers as marked strings, if it may have one whose spelling a variant would change."""
+    return F.when(text.rlike(_RESPELLED_RE), F.regexp_replace(text, _NUMBER_RE, f'$1"{MARK}$2"')).otherwise(text)
+
+
+def _unmarked(text: Column) -> Column:
+    """Text read from a variant: a marked number, or the JSON text of an object or array holding some."""
+    return F.when(text.contains(MARK), F.replace(F.regexp_replace(text, _MARKED_RE, "$1"), F.lit(MARK), F.lit(""))).otherwise(text)
+
+
 def parse(text: Column) -> Column:
     """JSON text as a variant; null when the text is not exactly one valid JSON value.
 
@@ -27,7 +54,7 @@ def parse(text: Column) -> Column:
     stray characters) breaks the array or moves the hash, which gives null.
     """
     mark = F.xxhash64(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    framed = F.try_parse_json(F.concat(F.lit("["), mark_numbers(text), F.lit(","), mark.cast("string"), F.lit("]")))
     return F.when(F.try_variant_get(framed, "$[1]", "bigint") == mark, F.try_variant_get(framed, "$[0]", "variant"))
 
 
@@ -42,7 +69,7 @@ def member(v: Column, key: str) -> Column:
 
 def member_text(v: Column, key: str) -> Column:
     """Text of ``v[key]``; null when ``v`` is no object, the key is absent or null."""
-    return F.try_variant_get(v, _path(key), "string")
+    return _unmarked(F.try_variant_get(v, _path(key), "string"))
 
 
 def has_member(v: Column, key: str) -> Column:
@@ -69,7 +96,7 @@ def member_is_object(v: Column, key: str) -> Column:
 
 def nested_text(v: Column, key: str, field: str) -> Column:
     """Text of ``v[key][field]`` read with one path lookup."""
-    return F.try_variant_get(v, _path(key) + _path(field)[1:], "string")
+    return _unmarked(F.try_variant_get(v, _path(key) + _path(field)[1:], "string"))
 
 
 def as_array(v: Column) -> Column:
@@ -79,4 +106,4 @@ def as_array(v: Column) -> Column:
 
 def to_json_text(v: Column) -> Column:
     """JSON text of a variant; null for SQL null and for JSON null."""
-    return F.when(~F.is_variant_null(v), F.to_json(v))
+    return F.when(~F.is_variant_null(v), _unmarked(F.to_json(v)))

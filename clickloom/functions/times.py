@@ -101,3 +101,8 @@ def day_label(ts: Column) -> Column:
 def local_day(utc_ts: Column, tz: str) -> Column:
     """``yyyy-MM-dd`` day in zone ``tz`` of a zone-less UTC ``timestamp_ntz``."""
     return day_label(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_ts))
+
+
+def local_hour(utc_ts: Column, tz: str) -> Column:
+    """``yyyy-MM-dd HH`` hour in zone ``tz`` of a zone-less UTC ``timestamp_ntz``."""
+    return hour_label(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_ts))

@@ -166,3 +166,19 @@ def top_categories(stats: DataFrame, n: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(w).alias("rank"), "category_id", "clicks", "orders", "pays"
     )
+
+
+def category_top_sessions(actions: DataFrame, top: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` sessions that clicked most in each category of ``top`` (see ``top_categories``).
+
+    Columns: ``category_rank``, ``category_id``, ``session_rank``, ``session_id``,
+    ``clicks``; ties go to the smaller session id. The few top categories filter the
+    clicks before these are counted, and each task sends on at most ``n`` sessions
+    of a category, so a dominant one is never gathered whole.
+    """
+    wanted = top.select(F.col("rank").alias("category_rank"), "category_id")
+    clicks = actions.select(F.col("click_category_id").alias("category_id"), "session_id").filter(F.col("category_id") != -1)
+    counts = clicks.join(F.broadcast(wanted), "category_id").groupBy("category_rank", "category_id", "session_id").agg(F.count(F.lit(1)).alias("clicks"))
+    order = Window.partitionBy("category_rank", "category_id").orderBy(F.desc("clicks"), "session_id")
+    ranked = counts.withColumn("session_rank", F.row_number().over(order)).filter(F.col("session_rank") <= n)
+    return ranked.select("category_rank", "category_id", "session_rank", "session_id", "clicks")

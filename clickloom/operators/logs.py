@@ -158,6 +158,18 @@ def _payload_columns(e: Column, name: str) -> list[Column]:
     return cols
 
 
+def _typed(events: DataFrame, name: str) -> DataFrame:
+    """``ett`` and the payload fields of ``name`` in place of the parsed event."""
+    e = F.col(_E)
+    return events.select(*_others(events, "event_name", _E), J.member_text(e, "ett").alias("ett"), *_payload_columns(e, name))
+
+
+def _named(events: DataFrame, name: str) -> DataFrame:
+    if name not in EVENT_PAYLOADS:
+        raise ValueError(f"unknown event name {name!r}; expected one of {list(EVENT_PAYLOADS)}")
+    return events.filter(F.col("event_name") == F.lit(name))
+
+
 def event_table(flat: DataFrame, name: str, event_json: str = "event_json") -> DataFrame:
     """Typed table of one event name from flattened events.
 
@@ -167,17 +179,17 @@ def event_table(flat: DataFrame, name: str, event_json: str = "event_json") -> D
     are ignored. Integer fields take a JSON integer, or text holding one,
     within int range.
     """
-    if name not in EVENT_PAYLOADS:
-        raise ValueError(f"unknown event name {name!r}; expected one of {list(EVENT_PAYLOADS)}")
-    rows = flat.filter(F.col("event_name") == F.lit(name)).withColumn(
-        _E, J.parse(F.col(event_json))
-    )
-    e = F.col(_E)
-    return rows.select(
-        *_others(rows, "event_name", event_json, _E),
-        J.member_text(e, "ett").alias("ett"),
-        *_payload_columns(e, name),
-    )
+    parsed = _named(flat, name).withColumn(_E, J.parse(F.col(event_json))).drop(event_json)
+    return _typed(parsed, name)
+
+
+def typed_events(lines: DataFrame, name: str, line: str = "line") -> DataFrame:
+    """Raw event lines straight to the typed table of one event name, parsing each line once.
+
+    Equals ``event_table(flatten_event_logs(lines), name)``.
+    """
+    rec = _event_records(lines, line, COMMON_FIELDS)
+    return _typed(_named(_explode(rec, J.member(F.col(_V), "et"), [_V]), name), name)
 
 
 def start_log_table(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -1,8 +1,8 @@
-"""Product dimension: one row per product with its parsed status."""
+"""Products: the dimension with its parsed status, the most clicked ones, and how often displays are clicked."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import json as J
@@ -20,3 +20,34 @@ def product_status(products: DataFrame) -> DataFrame:
     return products.dropDuplicates(["product_id"]).select(
         "product_id", "product_name", status.alias("product_status")
     )
+
+
+def city_top_products(actions: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` most clicked products of each city with their name and status.
+
+    Columns: ``city_id``, ``rank``, ``product_id``, ``product_name``, ``product_status``
+    (0 or 1, else null), ``clicks``; ties go to the smaller product id. Clicks without a
+    city are left out. Each task sends on at most ``n`` products of a city, and only the
+    ranked ones meet the catalogue; those missing there keep their place.
+    """
+    clicks = actions.select("city_id", F.col("click_product_id").alias("product_id")).filter("city_id is not null and product_id <> -1")
+    counts = clicks.groupBy("city_id", "product_id").agg(F.count(F.lit(1)).alias("clicks"))
+    order = Window.partitionBy("city_id").orderBy(F.desc("clicks"), "product_id")
+    top = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n)
+    status = F.col("product_status")
+    named = top.join(product_status(products), "product_id", "left")
+    return named.select("city_id", "rank", "product_id", "product_name", F.when(status.isin(0, 1), status).alias("product_status"), "clicks")
+
+
+def product_click_through(displays: DataFrame) -> DataFrame:
+    """Impressions, clicks and ``click_rate`` of every product in the ``display`` event table.
+
+    An action of ``1`` is an impression and ``2`` a click; other rows, and those without a
+    product, are left out. The rate is null without impressions, and can exceed 1, as a
+    click needs no impression of its own.
+    """
+    action = F.col("action")
+    counts = displays.filter(action.isin("1", "2") & F.col("goodsid").isNotNull()).groupBy("goodsid").agg(
+        F.count_if(action == "1").alias("impressions"), F.count_if(action == "2").alias("clicks")
+    )
+    return counts.withColumn("click_rate", F.try_divide(F.col("clicks"), F.col("impressions")))

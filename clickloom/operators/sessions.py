@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import parse_action_time, seconds_between
@@ -138,3 +138,35 @@ def session_json(joined: DataFrame) -> DataFrame:
     return joined.select(
         "session_id", F.to_json(record, {"ignoreNullFields": "false"}).alias("json")
     )
+
+
+#: The stages of a purchase in order.
+FUNNEL_STAGES = ["search", "click", "order", "pay"]
+
+
+def purchase_funnel(actions: DataFrame) -> DataFrame:
+    """Sessions that get to each stage of a purchase: ``step``, ``stage``, ``sessions`` and ``rate``.
+
+    A session reaches the first stage with a search, and each further one with a click,
+    order or payment in the same second as the stage before or later. Actions without a
+    usable time don't count. ``rate`` is the share of the previous stage's sessions, null
+    for the first stage and after a stage without sessions. There are always four rows.
+
+    Actions are first reduced to one row for each second of a session, which bounds the
+    rows of even the busiest session. Each stage is then one running maximum over them.
+    """
+    click = F.col("click_category_id")
+    listed = lambda c: F.length(c) > 0
+    flags = [F.col("search_keyword").isNotNull(), click != -1, listed("order_category_ids"), listed("pay_category_ids")]
+    timed = actions.select("session_id", parse_action_time(F.col("action_time")).alias("_ts"), *[F.coalesce(f, F.lit(False)).alias(s) for s, f in zip(FUNNEL_STAGES, flags)])
+    reached = timed.filter(F.col("_ts").isNotNull()).groupBy("session_id", "_ts").agg(*[F.bool_or(s).alias(s) for s in FUNNEL_STAGES])
+    so_far = Window.partitionBy("session_id").orderBy("_ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for before, stage in zip(FUNNEL_STAGES, FUNNEL_STAGES[1:]):
+        reached = reached.withColumn(stage, F.col(stage) & F.bool_or(before).over(so_far))
+    sessions = reached.groupBy("session_id").agg(*[F.bool_or(s).alias(s) for s in FUNNEL_STAGES])
+    counts = sessions.agg(*[F.count_if(s).alias(s) for s in FUNNEL_STAGES])
+    rows = []
+    for step, (before, stage) in enumerate(zip([None, *FUNNEL_STAGES], FUNNEL_STAGES), 1):
+        rate = F.try_divide(F.col(stage), F.col(before)) if before else F.lit(None).cast("double")
+        rows.append(F.struct(F.lit(step).alias("step"), F.lit(stage).alias("stage"), F.col(stage).alias("sessions"), rate.alias("rate")))
+    return counts.select(F.inline(F.array(*rows)))

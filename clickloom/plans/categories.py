@@ -46,3 +46,9 @@ def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_top10_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` (default ten) candidates of the ranking."""
     return C.top_categories(C.category_stats(inputs.actions(spark, data_dir)), n)
+
+
+def category_top_sessions(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each of the top ten categories, the ``n`` sessions that clicked in it most."""
+    actions = inputs.actions(spark, data_dir)
+    return C.category_top_sessions(actions, C.top_categories(C.category_stats(actions)), n)

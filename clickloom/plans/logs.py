@@ -94,8 +94,7 @@ def event_log_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_table_job(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One typed event table, written partitioned by ``dt`` and read back."""
-    flat = L.flatten_event_logs(by_day(inputs.event_lines(spark, data_dir)))
-    return _written(spark, L.event_table(flat, name), f"event_table_{name}")
+    return _written(spark, L.typed_events(by_day(inputs.event_lines(spark, data_dir)), name), f"event_table_{name}")
 
 
 def event_table_display(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,3 +185,8 @@ def calendar_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.calendar_periods(
         inputs.actions(spark, data_dir).select("action_time"), days=-1, months_back=1
     )
+
+
+def session_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions from search through click and order to payment, with the share passing each stage."""
+    return S.purchase_funnel(inputs.actions(spark, data_dir))

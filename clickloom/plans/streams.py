@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.plans import inputs
 from clickloom.session import work_dir
+from clickloom.sources.topics import topic_lines
 from clickloom.streaming import ingest as I
 
 
@@ -67,3 +68,24 @@ def stream_start_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed start-log rows of the streamed feed, appended to a table by day."""
     feed = I.read_feed_stream(spark, inputs.feed_stream_path(data_dir))
     return _drain_to_table(spark, I.stream_start_rows(I.ingest_stream(feed)), "stream_start")
+
+
+def run_launch_monitor(spark: SparkSession, feed_path: str, out: str, checkpoint: str) -> None:
+    """Count the launches of the feed at ``feed_path`` into the table ``out``, going on from ``checkpoint``."""
+    counts = I.launches_by_hour(I.ingest_stream(I.read_feed_stream(spark, feed_path)))
+    I.keep_launch_counts(counts, out, checkpoint, available_now=True).awaitTermination()
+
+
+def stream_launch_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App launches and failed launches per hour of arrival, counted as the feed is delivered."""
+    root = work_dir(spark, "launch_monitor")
+    run_launch_monitor(spark, inputs.feed_stream_path(data_dir), f"{root}/counts", f"{root}/checkpoint")
+    return I.read_launch_counts(spark, f"{root}/counts")
+
+
+def drain_topics(spark: SparkSession, feed: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Append the lines of both topics to the table ``out``, going on from ``checkpoint``; the table read back."""
+    lines = topic_lines(feed)
+    writer = lines.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(lines.schema).parquet(out)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.schemas import EVENT_TOPIC, START_TOPIC
+from clickloom.streaming.deliveries import first_deliveries
 
 
 def feed_records(records: DataFrame) -> DataFrame:
@@ -53,6 +54,17 @@ def read_topics(
     return feed_records(records)
 
 
+def topic_lines(feed: DataFrame) -> DataFrame:
+    """Every record of the topics once, as a line of text with its arrival time.
+
+    ``feed`` comes from ``read_topics`` or ``feed_records``. Nothing is cleaned or
+    dropped; repeated deliveries count once, however late they come. Columns: ``topic``,
+    ``feed_partition``, ``record_offset``, ``arrival_time`` (UTC, without zone), ``line``.
+    """
+    once = first_deliveries(feed, ["topic", "feed_partition"])
+    return once.select("topic", "feed_partition", "record_offset", F.col("broker_time").alias("arrival_time"), F.col("value").alias("line"))
+
+
 def topic_records(routed: DataFrame, topic: str | None = None, line: str = "line") -> DataFrame:
     """Broker records ``(topic, value)`` for routed lines; no key.
 

@@ -2,11 +2,11 @@
 
 import pytest
 
-from clickloom.plans import categories, logs, products, sessions, sinks, streams
+from clickloom.plans import categories, devices, logs, products, sessions, sinks, streams
 from clickloom.plans.expected_sql import parsed_columns, expected_sql
 from tests.compare import assert_same, duckdb_over
 
-MODULES = [sessions, categories, products, logs, sinks, streams]
+MODULES = [sessions, categories, products, devices, logs, sinks, streams]
 EXPECTED = expected_sql()
 
 

@@ -1,11 +1,17 @@
 """Streaming jobs equal their batch form, and restarts add no duplicates."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
 from clickloom.plans import inputs
 from clickloom.plans.sinks import kept_feed_records
+from clickloom.plans.streams import run_launch_monitor
+from clickloom.schemas import FEED_SCHEMA
 from clickloom.session import work_dir
 from clickloom.streaming import ingest as I
+from clickloom.streaming.deliveries import first_deliveries
 
 
 def _same(a, b):
@@ -71,19 +77,60 @@ def test_streamed_events_counted_once_across_restarts(spark, odd_dir):
     assert _same(got, want) and got.count() > 0
 
 
-def test_landed_files_roll_at_the_record_limit(spark, odd_dir):
-    feed = I.read_feed_stream(spark, inputs.feed_stream_path(odd_dir))
+@pytest.mark.parametrize("length", [50, 3_000, 200_000])
+def test_landed_files_roll_by_bytes(spark, length):
+    # Made-up event lines of one length, and one line longer than a file.
+    text = f"1749000000000|{{{'x' * length}}}"
+    lines = [(0, k, dt.datetime(2025, 6, 5), text) for k in range(3_000_000 // len(text))]
+    lines.append((0, len(lines), dt.datetime(2025, 6, 5), f"1749000000000|{{{'y' * 1_500_000}}}"))
     root = work_dir(spark, "test_roll")
-    I.land_logs(
-        I.ingest_stream(feed), f"{root}/out", f"{root}/ckpt", max_records_per_file=10, available_now=True
-    ).awaitTermination()
-    per_file = (
-        spark.read.option("lineSep", I.LINE_SEP).text(f"{root}/out")
-        .groupBy(F.input_file_name().alias("f"))
-        .count()
-    )
-    assert per_file.agg(F.max("count")).first()[0] <= 10
-    assert per_file.agg(F.sum("count")).first()[0] == I.read_landed(spark, f"{root}/out").count()
+    spark.createDataFrame(lines, FEED_SCHEMA).repartition(1).write.parquet(f"{root}/source")
+    stream = I.read_feed_stream(spark, f"{root}/source")
+    I.land_logs(I.ingest_stream(stream), f"{root}/out", f"{root}/ckpt", available_now=True).awaitTermination()
+    landed = I.read_landed(spark, f"{root}/out")
+    assert sorted(r.line for r in landed.collect()) == sorted(r[3] for r in lines)
+    sizes = sorted(r[0] for r in spark.read.format("binaryFile").load(f"{root}/out/topic=topic_event/dt=2025-06-05").select("length").collect())
+    assert len(sizes) == 4 and sizes[-1] > 1_500_000
+    assert all(0.75 * I.FILE_BYTES <= size <= I.FILE_BYTES for size in sizes[1:-1])
+
+
+def arrivals(spark, feed, folder, order):
+    """Write ``feed`` as a sequence of arrivals, with some records delivered again later; yields after each."""
+    part = F.pmod(F.xxhash64("feed_partition", "record_offset"), F.lit(3))
+    for k in order:
+        feed.filter((part == k) | ((part == (k + 1) % 3) & (F.col("record_offset") % 5 == 0))).write.parquet(f"{folder}/a={k}")
+        yield f"{folder}/a=*"
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_launch_counts_in_any_order_and_across_restarts(spark, odd_dir, order):
+    root = work_dir(spark, "test_launches")
+    feed = inputs.feed(spark, odd_dir)
+    for source in arrivals(spark, feed, f"{root}/source", order):
+        run_launch_monitor(spark, source, f"{root}/counts", f"{root}/ckpt")
+    run_launch_monitor(spark, source, f"{root}/counts", f"{root}/ckpt")
+    want = I.launches_by_hour(I.ingest_stream(feed))
+    assert want.count() > 0 and _same(I.read_launch_counts(spark, f"{root}/counts"), want)
+
+
+def test_state_stays_small_and_late_records_are_kept(spark):
+    root = work_dir(spark, "test_state")
+    rows = spark.range(200_000).select(F.lit(0).alias("feed_partition"), F.col("id").alias("record_offset"))
+    late = F.col("record_offset") == 7
+    rows.filter(~late).write.parquet(f"{root}/source/a=1")
+
+    def run():
+        stream = spark.readStream.schema(rows.schema).parquet(f"{root}/source/a=*")
+        query = first_deliveries(stream, ["feed_partition"]).writeStream.format("parquet").option("path", f"{root}/out")
+        query = query.option("checkpointLocation", f"{root}/ckpt").trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query.lastProgress["stateOperators"][0]
+
+    assert run()["numRowsTotal"] == 4
+    rows.write.parquet(f"{root}/source/a=2")
+    state = run()
+    assert state["numRowsTotal"] == 4 and state["memoryUsedBytes"] < 100_000
+    assert _same(spark.read.parquet(f"{root}/out"), rows)
 
 
 def test_slow_feed_partitions_lose_nothing(spark, sf001):
