@@ -10,8 +10,8 @@ marks; rows of fields that clean documents use, like "lo se", don't count.
 
 A word, plain or restored, is scored by its beginnings and its whole form. Which
 of these mark toxic documents is learned from labelled rows: a mark's weight is
-its share of toxic documents, drawn towards zero while it is rare. The strongest
-mark of a document is its score.
+its share of toxic documents, drawn towards zero while it is rare. All marks of a
+document add to its score.
 """
 
 from __future__ import annotations
@@ -31,9 +31,14 @@ from clickloom.llm.tables import read_table
 from clickloom.llm.words import ALPHANUMERIC, BASE, LOWER, SPACED, Words, mix, parts, text_bytes
 from clickloom.session import materialize
 
-#: Most labelled rows used to learn the marks, and most marks considered.
-SAMPLE_ROWS, MOST_MARKS = 20_000, 20_000
-LEAST_WEIGHT, RARITY, LEAST_TEXTS, SKETCH = 0.86, 2, 5, 16
+#: About the most labelled rows from which the marks are learned.
+SAMPLE_ROWS = 20_000
+#: A mark's weight is toxic / (toxic + CLEAN * clean + RARITY), in texts: a word of 18 toxic texts convicts by
+#: itself, rarer ones only together. Marks beyond chance have this log likelihood ratio at least.
+RARITY, CLEAN, EVIDENCE = 40, 5, 9
+LEAST_WEIGHT = 0.05
+#: Values by which texts are compared, and the share of them that copies have in common.
+SKETCH, COPIED = 128, 0.8
 THRESHOLD = 0.3
 NO_MARK = 0.05
 BEGINNINGS = range(4, 9)
@@ -43,7 +48,7 @@ SLOTS = 1 << 20
 DISGUISES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c"}
 #: Where a field is split: at all punctuation, and at what can't stand for a letter.
 BREAKS = [re.compile(r"[\W_]+"), re.compile(r"(?:(?![@$!|+(])[\W_])+")]
-#: Most letters of a field that can be a piece of a word set apart.
+#: Most letters of the pieces of a word set apart; one piece can be longer.
 SHORT = 3
 KEPT, CHANGED, DROPPED, REPEATED = log(0.9), log(0.5), log(0.05), log(0.3)
 LETTERS = np.zeros(256, np.int64)
@@ -122,37 +127,70 @@ def reading(word: str, pairs: np.ndarray) -> set[str]:
     return found
 
 
-def learn_marks(docs: DataFrame, labels: DataFrame, pairs: np.ndarray) -> dict[str, float]:
-    """Weights of the signs that mark toxic documents, from at most about ``SAMPLE_ROWS`` labelled rows."""
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``row``, ``text`` and ``toxic`` of at most about ``SAMPLE_ROWS`` labelled documents, written once.
+
+    The few chosen ids go to the texts, not the texts to them.
+    """
     labels = labels.filter("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = labels.filter(~held_out(F.col("doc_id")))
     share = min(1.0, SAMPLE_ROWS / max(1, labels.count()))
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).withColumnRenamed("doc_id", "_id")
-    rows = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id")).select("text", "toxic")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    return materialize(rows.select(F.monotonically_increasing_id().alias("row"), "text", "toxic"), "labelled-texts")
+
+
+def copies(rows: DataFrame) -> set[int]:
+    """Rows of toxic texts that nearly copy another one; copies share all their words, which says nothing about each word."""
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in parts(batch):
+                words = Words(part["text"], SPACED)
+                own = [np.unique(words.hash[words.doc == k])[:SKETCH].view(np.int64) for k in range(part.num_rows)]
+                yield pa.record_batch({"row": part["row"], "sketch": pa.array(own, pa.list_(pa.int64()))})
+
+    seen: dict[int, list[int]] = {}
+    found = set()
+    for r in sorted(rows.filter("toxic = 1").select("row", "text").mapInArrow(sketch, "row long, sketch array<long>").collect()):
+        shared = Counter(k for value in r["sketch"] for k in seen.get(value, ()))
+        if shared and max(shared.values()) >= COPIED * len(r["sketch"]):
+            found.add(r["row"])
+        else:
+            for value in r["sketch"]:
+                seen.setdefault(value, []).append(r["row"])
+    return found
+
+
+def learn_marks(docs: DataFrame, labels: DataFrame, pairs: np.ndarray) -> dict[str, float]:
+    """Weights of the signs that mark toxic documents, learned from ``labelled_texts``."""
+    rows = labelled_texts(docs, labels)
+    left_out = copies(rows)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, toxic = Counter(), Counter()
+        known: dict[str, set[str]] = {}
         for batch in batches:
-            for text, mark in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-                own = {s for w in set((text or "").split()) for r in readings(w, pairs) for s in signs(r)}
+            for row, text, mark in zip(*(batch[c].to_pylist() for c in ("row", "text", "toxic"))):
+                if row in left_out:
+                    continue
+                words = set((text or "").lower().split())
+                for w in words - known.keys():
+                    known[w] = {s for r in readings(w, pairs) for s in signs(r)}
+                own = set().union(*(known[w] for w in words))
                 total.update(own)
                 if mark:
                     toxic.update(own)
         # Signs of no toxic document in this part only matter if they occur in one elsewhere.
         yield pa.record_batch({"sign": pa.array(list(total), pa.string()), "n": pa.array(list(total.values()), pa.int64()), "toxic": pa.array([toxic[s] for s in total], pa.int64())})
 
-    weight = F.sum("toxic") / (F.sum("n") + RARITY)
-    found = rows.mapInArrow(count, "sign string, n long, toxic long").groupBy("sign").agg(weight.alias("weight")).filter(F.col("weight") >= LEAST_WEIGHT)
-    weights = {r["sign"]: r["weight"] for r in found.orderBy(F.desc("weight"), "sign").limit(MOST_MARKS).collect()}
-
-    def marked(text: str | None) -> tuple[list[str], list[int]]:
-        words = set((text or "").split())
-        own = {s for w in words for r in readings(w, pairs) for s in signs(r) if s in weights}
-        return sorted(own), sorted(crc32(w.encode()) for w in words)[:SKETCH]
-
-    toxic = rows.filter("toxic = 1").select(F.udf(marked, "own array<string>, sketch array<long>")("text").alias("t"))
-    counts = Counter(s for own in without_copies([tuple(r["t"]) for r in toxic.collect()]) for s in own)
-    marks = {s: w for s, w in weights.items() if counts[s] >= LEAST_TEXTS}
+    counts = rows.mapInArrow(count, "sign string, n long, toxic long").groupBy("sign").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
+    share = (1 + rows.filter("toxic = 1").count()) / (2 + rows.count())
+    gain = lambda part, usual_: F.when(part > 0, part * F.log(part / F.col("n") / usual_)).otherwise(0.0)
+    beyond_chance = (toxic > share * F.col("n")) & (gain(toxic, share) + gain(clean, 1 - share) >= EVIDENCE)
+    weighed = counts.filter(beyond_chance).select("sign", (toxic / (toxic + CLEAN * clean + RARITY)).alias("weight"))
+    marks = without_shared_beginnings({r["sign"]: r["weight"] for r in weighed.filter(F.col("weight") >= LEAST_WEIGHT).collect()})
 
     def usual(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(marks, pairs)
@@ -165,20 +203,13 @@ def learn_marks(docs: DataFrame, labels: DataFrame, pairs: np.ndarray) -> dict[s
     return marks | {r["phrase"]: 0.0 for r in clean.collect()}
 
 
-def without_copies(texts: list[tuple[list[str], list[int]]]) -> list[list[str]]:
-    """The marks of each text, near copies left out: they share at least half of the other's sketch.
-
-    Copies of a toxic text share all their words, which says nothing about each word.
-    """
-    seen: dict[int, list[int]] = {}
-    kept = []
-    for own, sketch in sorted(texts):
-        shared = Counter(k for value in sketch for k in seen.get(value, ()))
-        if not shared or 2 * max(shared.values()) < len(sketch):
-            for value in sketch:
-                seen.setdefault(value, []).append(len(kept))
-            kept.append(own)
-    return kept
+def without_shared_beginnings(marks: dict[str, float]) -> dict[str, float]:
+    """``marks`` without beginnings that are clearly weaker than a longer mark: it is the longer one that is toxic, not what shares its beginning."""
+    strongest: dict[str, float] = {}
+    for sign, weight in marks.items():
+        for n in BEGINNINGS:
+            strongest[sign[:n]] = max(weight, strongest.get(sign[:n], 0.0))
+    return {s: w for s, w in marks.items() if s.endswith(".") or w >= 0.8 * strongest[s]}
 
 
 def held_out(doc_id: Column) -> Column:
@@ -207,11 +238,11 @@ class Known:
 
 
 class Scorer:
-    """Strongest mark of each text."""
+    """Scores of texts by their marks."""
 
     def __init__(self, marks: dict[str, float], pairs: np.ndarray):
         self.marks, self.pairs = marks, pairs
-        self.words, self.openings = Known(), Known()
+        self.words, self.beginnings, self.openings = Known(), Known(), Known()
         self.whole = {m[:-1]: w for m, w in marks.items() if m.endswith(".") and " " not in m and len(m) > 4}
         self.begun = {m[:n] for m in self.whole for n in range(len(m) + 1)}
 
@@ -221,7 +252,8 @@ class Scorer:
         for k, piece in enumerate(pieces):
             if not piece.isalpha() and any(map(str.isalpha, piece)):
                 found = max([found, *(self.whole.get(b, 0.0) for b in self.spelled({""}, piece))])
-            found = max(found, self.joined(pieces[k:])[1])
+            if k < len(pieces) - 1:
+                found = max(found, self.joined(pieces[k:])[1])
         return found
 
     def spelled(self, begun: set[str], field: str) -> set[str]:
@@ -235,11 +267,12 @@ class Scorer:
         return begun - {""}
 
     def joined(self, fields: Iterable[str]) -> tuple[str, float]:
-        """The first fields that spell a marked word together, all of them short, and its weight."""
-        begun, seen, own, lettered = {""}, set(), [], False
+        """The first fields that spell a marked word together, all but one of them short, and its weight."""
+        begun, seen, own, lettered, long = {""}, set(), [], False, 0
         for field in fields:
             begun = self.spelled(begun, field)
-            if not begun or len(field.rstrip(".,;:!?")) > SHORT:
+            long += len(field.rstrip(".,;:!?")) > SHORT
+            if not begun or long > 1:
                 break
             own.append(field)
             lettered = lettered or any(map(str.isalpha, field))
@@ -254,9 +287,10 @@ class Scorer:
         """Row, fields and weight of the words set apart by spaces."""
         data = words.data.tobytes()
         field = lambda i: data[words.start[i] : words.end[i]].decode().lower()
-        # They begin where two short fields in a row can begin a mark.
+        # They begin where two fields in a row, one of them short, can begin a mark.
         short = words.end - words.start - (~ALPHANUMERIC[words.data[words.end - 1]]).astype(int) <= SHORT
-        first = np.flatnonzero(short[:-1] & short[1:] & (words.doc[:-1] == words.doc[1:]))
+        first = np.flatnonzero((short[:-1] | short[1:]) & (words.doc[:-1] == words.doc[1:]))
+        first = first[self.beginnings.get(words.hash[first], lambda i: bool(self.spelled({""}, field(first[i])))) > 0]
         opens = self.openings.get(mix(words.hash[first] * BASE + words.hash[first + 1]), lambda i: bool(self.spelled(self.spelled({""}, field(first[i])), field(first[i] + 1))))
         ends = np.cumsum(words.counts)
         for k in first[opens > 0].tolist():
@@ -265,14 +299,15 @@ class Scorer:
                 yield words.doc[k], phrase, weight
 
     def scores(self, texts: pa.Array) -> np.ndarray:
+        """Chance that at least one of a text's different marks is right, each taken by itself."""
         words = Words(texts, SPACED)
         data = words.data.tobytes()
         weights = self.words.get(words.hash, lambda i: self.word(data[words.start[i] : words.end[i]].decode()))
-        best = np.full(len(texts), NO_MARK)
-        np.maximum.at(best, words.doc[weights > 0], weights[weights > 0])
-        for doc, _, weight in self.set_apart(words):
-            best[doc] = max(best[doc], weight)
-        return best
+        wrong = np.full(len(texts), 1 - NO_MARK)
+        marked = np.flatnonzero(weights)
+        for doc, _, weight in {(words.doc[i], words.hash[i], weights[i]) for i in marked} | set(self.set_apart(words)):
+            wrong[doc] *= 1 - weight
+        return 1 - wrong
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
