@@ -169,14 +169,14 @@ def learn_marks(docs: DataFrame, labels: DataFrame, pairs: np.ndarray) -> dict[s
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, toxic = Counter(), Counter()
-        known: dict[str, set[str]] = {}
+        known: dict[str, tuple[str, ...]] = {}
         for batch in batches:
             for row, text, mark in zip(*(batch[c].to_pylist() for c in ("row", "text", "toxic"))):
                 if row in left_out:
                     continue
                 words = set((text or "").lower().split())
                 for w in words - known.keys():
-                    known[w] = {s for r in readings(w, pairs) for s in signs(r)}
+                    known[w] = tuple(s for r in readings(w, pairs) for s in signs(r))
                 own = set().union(*(known[w] for w in words))
                 total.update(own)
                 if mark:
