@@ -93,3 +93,24 @@ def valid_log_line(line: Column) -> Column:
 def topic_of(line: Column) -> Column:
     """Destination topic by content: ``topic_start`` if the line contains ``start``."""
     return F.when(is_start_kind(line), F.lit(START_TOPIC)).otherwise(F.lit(EVENT_TOPIC))
+
+
+def drop_reason(line: Column) -> Column:
+    """Why the collector's rule drops a line; null for the lines that it keeps.
+
+    The first that applies: ``null``; ``blank`` (nothing but U+0000 to U+0020);
+    ``event_with_start`` (a good event line judged as a start line, as it contains
+    ``start``); ``start_body`` (any other line with ``start``); ``parts`` (not one time
+    and one body); ``server_time`` (not 13 digits); ``body``.
+    """
+    server_time, _ = split_event_line(line)
+    return (
+        F.when(line.isNull(), F.lit("null"))
+        .when(valid_log_line(line), F.lit(None))
+        .when(_trimmed(line) == "", F.lit("blank"))
+        .when(is_start_kind(line) & valid_event_line(line), F.lit("event_with_start"))
+        .when(is_start_kind(line), F.lit("start_body"))
+        .when(server_time.isNull(), F.lit("parts"))
+        .when(~server_time.rlike(r"^[0-9]{13}\z"), F.lit("server_time"))
+        .otherwise(F.lit("body"))
+    )

@@ -20,8 +20,8 @@ def _non_empty(text: Column) -> Column:
     return text.isNotNull() & (F.length(text) > 0)
 
 
-def _token_id(token: Column) -> Column:
-    """A list token as a category id: an integer once spaces around it are
+def list_id(token: Column) -> Column:
+    """A list token as an id: an integer once spaces around it are
     dropped, within bigint range; otherwise null."""
     return F.regexp_extract(token, _ID_TOKEN_RE, 1).try_cast("bigint")
 
@@ -29,7 +29,7 @@ def _token_id(token: Column) -> Column:
 def _ids_from_texts(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """One row per integer token of the comma lists in column ``text``."""
     tokens = df.select(*keep, F.explode(F.split(F.col(text), ",", -1)).alias("_token"))
-    ids = tokens.select(*keep, _token_id(F.col("_token")).alias("category_id"))
+    ids = tokens.select(*keep, list_id(F.col("_token")).alias("category_id"))
     return ids.filter(F.col("category_id").isNotNull())
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions import json as J
 from clickloom.functions.lines import (
+    drop_reason,
     split_event_line,
     topic_of,
     valid_event_line,
@@ -55,6 +56,11 @@ def clean_logs(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.filter(valid_log_line(F.col(line)))
 
 
+def dropped_logs(lines: DataFrame, line: str = "line") -> DataFrame:
+    """The rows that ``clean_logs`` drops, each with its ``reason`` (see ``drop_reason``)."""
+    return lines.withColumn("reason", drop_reason(F.col(line))).filter(F.col("reason").isNotNull())
+
+
 def route_logs(lines: DataFrame, line: str = "line") -> DataFrame:
     """Tag every row with its destination topic, keeping all rows."""
     return lines.withColumn("topic", topic_of(F.col(line)))
@@ -148,6 +154,20 @@ def flatten_event_logs(lines: DataFrame, line: str = "line") -> DataFrame:
     return flat.select(*_others(flat, _E), J.to_json_text(F.col(_E)).alias("event_json"))
 
 
+def event_times(lines: DataFrame, line: str = "line") -> DataFrame:
+    """``mid`` and ``ett`` of every flattened event, parsing each line once."""
+    rec = _event_records(lines.select(line), line, ["mid"])
+    flat = _explode(rec, J.member(F.col(_V), "et"), [_V])
+    return flat.select("mid", J.member_text(F.col(_E), "ett").alias("ett"))
+
+
+def event_counts(lines: DataFrame, name: str, line: str = "line") -> DataFrame:
+    """``vn``, ``mid`` and the number of events called ``name`` (``found``) of every line of the event-log base table."""
+    rec = _event_records(lines.select(line), line, ["vn", "mid"])
+    named = F.filter(J.as_array(J.member(F.col(_V), "et")), lambda e: J.member_text(e, "en") == F.lit(name))
+    return rec.select("vn", "mid", F.coalesce(F.size(named), F.lit(0)).alias("found"))
+
+
 def _payload_columns(e: Column, name: str) -> list[Column]:
     cols = []
     for field, kind in EVENT_PAYLOADS[name]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions import json as J
+from clickloom.operators.categories import list_id
 
 
 def product_status(products: DataFrame) -> DataFrame:
@@ -51,3 +52,27 @@ def product_click_through(displays: DataFrame) -> DataFrame:
         F.count_if(action == "1").alias("impressions"), F.count_if(action == "2").alias("clicks")
     )
     return counts.withColumn("click_rate", F.try_divide(F.col("clicks"), F.col("impressions")))
+
+
+def related_products(actions: DataFrame, products: DataFrame, n: int = 10) -> DataFrame:
+    """For each product, the ``n`` others most often in the same order, with their names.
+
+    Columns: ``product_id``, ``rank``, ``related_id``, ``related_name``, ``together`` (orders
+    holding both) and ``share`` of all orders holding the product. Ties go to the smaller
+    id. An order is a row with a non-empty product list; ids in a list count once, -1 never.
+
+    Equal lists are counted before they are unfolded. A product is also paired with itself:
+    that pair counts all its orders and always comes first, so each task sends on at most
+    ``n + 1`` pairs of a product, and only ranked ones meet the catalogue.
+    """
+    lists = actions.filter(F.col("order_product_ids") != "").groupBy("order_product_ids").agg(F.count(F.lit(1)).alias("orders"))
+    ids = F.array_distinct(F.transform(F.split("order_product_ids", ",", -1), list_id))
+    baskets = lists.select(F.filter(ids, lambda i: i != -1).alias("ids"), "orders")
+    pairs = baskets.select("ids", "orders", F.explode("ids").alias("product_id")).select("product_id", "orders", F.explode("ids").alias("related_id"))
+    counts = pairs.groupBy("product_id", "related_id").agg(F.sum("orders").alias("together"))
+    order = Window.partitionBy("product_id").orderBy(F.desc("together"), F.col("related_id") != F.col("product_id"), "related_id")
+    ranked = counts.select("*", F.row_number().over(order).alias("place"), F.first("together").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("held")).filter(F.col("place") <= n + 1)
+    names = products.dropDuplicates(["product_id"]).select(F.col("product_id").alias("related_id"), F.col("product_name").alias("related_name"))
+    return ranked.filter("place > 1").join(names, "related_id", "left").select(
+        "product_id", (F.col("place") - 1).alias("rank"), "related_id", "related_name", "together", (F.col("together") / F.col("held")).alias("share")
+    )

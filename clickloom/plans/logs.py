@@ -7,6 +7,7 @@ of the session's checkpoint area and return the written table read back.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -24,6 +25,9 @@ from clickloom.session import work_dir
 from clickloom.streaming.ingest import route_feed
 
 
+LOG = logging.getLogger(__name__)
+
+
 def write_day_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as a new Parquet table partitioned by ``dt`` at ``path``.
 
@@ -71,6 +75,20 @@ def log_line_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.clean_logs(_all_lines(spark, data_dir)).select("dt", "line")
 
 
+def log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines dropped by cleaning, each with its reason, written by day so that they can be recovered.
+
+    Their number for each day, kind and reason is written beside them and logged with its path.
+    """
+    kinds = [("start", inputs.start_lines(spark, data_dir)), ("event", inputs.event_lines(spark, data_dir))]
+    lines = reduce(DataFrame.unionByName, [df.withColumn("kind", F.lit(kind)) for kind, df in kinds])
+    dropped = _written(spark, by_day(L.dropped_logs(lines).select("dt", "kind", "reason", "line")), "log_quarantine")
+    counts = work_dir(spark, "log_quarantine_counts")
+    dropped.groupBy("dt", "kind", "reason").agg(F.count(F.lit(1)).alias("lines")).write.parquet(counts)
+    LOG.info("dropped lines per day, kind and reason: %s", counts)
+    return dropped
+
+
 def log_line_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct feed record with its destination topic."""
     return route_feed(inputs.feed(spark, data_dir))

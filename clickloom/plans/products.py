@@ -22,3 +22,8 @@ def city_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, clicks and click-through rate of every product displayed in the app."""
     return P.product_click_through(L.typed_events(inputs.event_lines(spark, data_dir), "display"))
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten others most often bought in the same order."""
+    return P.related_products(inputs.actions(spark, data_dir), inputs.products(spark, data_dir))

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators import periods, sampling
+from clickloom.operators import browsing, periods, sampling
 from clickloom.operators import sessions as S
 from clickloom.plans import inputs
 from clickloom.session import materialize, work_dir
@@ -190,3 +190,13 @@ def calendar_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions from search through click and order to payment, with the share passing each stage."""
     return S.purchase_funnel(inputs.actions(spark, data_dir))
+
+
+def page_step_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each page leads directly to each other page, as a number and a share."""
+    return browsing.page_steps(inputs.actions(spark, data_dir))
+
+
+def search_term_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What shoppers search for, and how many of the searching sessions go on to click or pay."""
+    return browsing.search_terms(inputs.actions(spark, data_dir))
