@@ -4,8 +4,8 @@ The benchmark's word windows form a hash set that is broadcast to all tasks;
 every window of the documents is looked up in it, hits are verified on their
 words, and the covered words can be removed or the documents dropped. One
 broadcast set holds at most ``SET_WINDOWS`` windows: a larger benchmark is
-searched in several sets, one pass over the documents for each, and the spans
-found are united by document.
+searched in several sets, one after the other, and the spans found are united
+by row.
 """
 
 from __future__ import annotations
@@ -17,14 +17,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from clickloom.llm.tables import read_table
+from clickloom.llm.tables import ROW, packed, read_table, unpacked
 from clickloom.llm.words import ALPHANUMERIC, Words, parts
+from clickloom.session import materialize
 
 WINDOW = 10
 SET_WINDOWS = 1_000_000
-FOUND = "doc_id long, n_words long, spans array<struct<start:int,end:int>>, items array<string>"
+FOUND = StructType([
+    StructField("n_words", LongType()),
+    StructField("spans", ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))),
+    StructField("items", ArrayType(StringType())),
+])
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _FILTER_BITS = 22
 
 
@@ -91,13 +97,16 @@ def _united(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _search(docs: DataFrame, rows: list) -> DataFrame:
-    """``FOUND`` for every document: the word spans (end exclusive) that windows in ``rows`` cover."""
+    """``ROW`` of every document with the word spans (end exclusive) that windows in ``rows`` cover, and their items.
+
+    The text is read from the packed row, so rows need no id and no join.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(rows)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = PhraseSet(sent.value)
         for batch in batches:
-            for part in parts(batch):
+            for part in parts(pa.record_batch({ROW: batch[ROW], "text": batch[ROW].field("text")})):
                 words = Words(part["text"], ALPHANUMERIC)
                 first = np.concatenate([[0], np.cumsum(words.counts)])
                 spans: list[list] = [[] for _ in range(part.num_rows)]
@@ -106,49 +115,71 @@ def _search(docs: DataFrame, rows: list) -> DataFrame:
                     i = int(words.doc[k])
                     spans[i].append((k - int(first[i]), k - int(first[i]) + n))
                     items[i] |= found
-                yield pa.record_batch(
-                    [
-                        part["doc_id"].cast(pa.int64()),
-                        pa.array(words.counts, pa.int64()),
-                        pa.array([[{"start": s, "end": e} for s, e in _united(x)] for x in spans], pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
-                        pa.array([sorted(x, key=lambda v: v or "") for x in items], pa.list_(pa.string())),
-                    ],
-                    names=["doc_id", "n_words", "spans", "items"],
-                )
+                yield pa.record_batch({ROW: part[ROW], "n_words": pa.array(words.counts, pa.int64()), **_tidy(spans, items)})
 
-    return docs.select("doc_id", "text").mapInArrow(scan, FOUND)
+    return docs.mapInArrow(scan, StructType([docs.schema[ROW], *FOUND.fields]))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, set_windows: int = SET_WINDOWS) -> DataFrame:
-    """Word spans of each document that repeat a benchmark window, and the items they come from.
+def _tidy(spans: list, items: list) -> dict[str, pa.Array]:
+    """Columns of united spans and of sorted, distinct items."""
+    return {
+        "spans": pa.array([[{"start": s, "end": e} for s, e in _united(x)] for x in spans], _SPANS),
+        "items": pa.array([sorted(set(x), key=lambda v: v or "") for x in items], pa.list_(pa.string())),
+    }
 
-    One row for each document: ``doc_id``, ``n_words``, ``spans`` (united, end
-    exclusive, in words) and ``items``. Null and empty texts have no words. With
-    an empty benchmark nothing is found.
-    """
+
+def _unite_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spans = [[(s["start"], s["end"]) for s in x] for x in batch["spans"].to_pylist()]
+        yield pa.record_batch({"key": batch["key"], **_tidy(spans, batch["items"].to_pylist())})
+
+
+def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, set_windows: int) -> DataFrame:
+    """``ROW`` of each document (see ``packed``) with ``n_words``, ``spans`` and ``items``."""
     windows = benchmark_windows(benchmark, window)
     sets = max(1, -(-windows.count() // set_windows))
     if sets == 1:
         return _search(docs, [tuple(r) for r in windows.collect()])
-    windows = windows.withColumn("_set", F.pmod(F.xxhash64("phrase"), F.lit(sets))).persist(StorageLevel.DISK_ONLY)
-    each = [_search(docs, [tuple(r) for r in windows.filter(F.col("_set") == k).drop("_set").collect()]) for k in range(sets)]
-    merged = reduce(DataFrame.unionAll, each).groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
+    windows = materialize(windows.withColumn("set", F.pmod(F.xxhash64("phrase"), F.lit(sets))), "benchmark-windows")
+    # Rows are numbered once and written, so that what the sets find can be put together by row.
+    keyed = materialize(docs.withColumn("key", F.monotonically_increasing_id()), "benchmark-documents")
+    texts = keyed.select(F.struct("key", F.col(ROW)["text"].alias("text")).alias(ROW))
+    found = []
+    for k in range(sets):
+        hits = _search(texts, [tuple(r) for r in windows.filter(F.col("set") == k).drop("set").collect()])
+        # Written at once: one set is in memory at a time.
+        found.append(materialize(hits.select(F.col(ROW)["key"].alias("key"), "n_words", "spans", "items").filter((F.size("spans") > 0) | F.lit(k == 0)), "benchmark-hits"))
+    counts = found[0].select("key", "n_words")
+    hits = reduce(DataFrame.unionAll, found).filter(F.size("spans") > 0).groupBy("key").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"), F.flatten(F.collect_list("items")).alias("items")
     )
-    unite = F.udf(_united, "array<struct<start:int,end:int>>")
-    return merged.withColumn("spans", unite("spans"))
+    united = hits.mapInArrow(_unite_sets, StructType([StructField("key", LongType()), *FOUND.fields[1:]]))
+    none = lambda name: F.coalesce(name, F.array().cast(FOUND[name].dataType)).alias(name)
+    return keyed.join(counts, "key").join(united, "key", "left").select(ROW, "n_words", none("spans"), none("items"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` without the documents that repeat a benchmark window; rows and columns stay as they are otherwise."""
-    found = find_leaks(docs, benchmark, window).filter(F.size("spans") > 0).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_leaked"], "left_anti")
+def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, set_windows: int = SET_WINDOWS) -> DataFrame:
+    """Word spans of each document that repeat a benchmark window, and the items they come from.
+
+    One row for each document, also where ids are null or repeated: ``doc_id``,
+    ``n_words``, ``spans`` (united, end exclusive, in words) and ``items``. Null and
+    empty texts have no words. With an empty benchmark nothing is found.
+    """
+    found = _leaks(packed(docs.select("doc_id", "text")), benchmark, window, set_windows)
+    return found.select(F.col(ROW)["doc_id"].cast("long").alias("doc_id"), "n_words", "spans", "items")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, set_windows: int = SET_WINDOWS) -> DataFrame:
+    """``docs`` without the documents that repeat a benchmark window; other rows and all columns stay as they are.
+
+    Each row is judged by its own text, whatever its id.
+    """
+    return unpacked(_leaks(packed(docs), benchmark, window, set_windows).filter(F.size("spans") == 0), docs.columns)
 
 
-def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, set_windows: int = SET_WINDOWS) -> DataFrame:
     """``doc_id`` and ``text`` of all documents, each covered run of words cut out of the text."""
-    found = find_leaks(docs, benchmark, window).select(F.col("doc_id").alias("_id"), "spans")
-    joined = docs.select("doc_id", "text").join(found, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "spans")
+    found = _leaks(packed(docs.select("doc_id", "text")), benchmark, window, set_windows).select(f"{ROW}.*", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,7 +194,7 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) ->
                     out.append(text.as_py())
             yield pa.record_batch({"doc_id": batch["doc_id"], "text": pa.array(out, pa.string())})
 
-    return joined.mapInArrow(cut, "doc_id long, text string")
+    return found.mapInArrow(cut, docs.select("doc_id", "text").schema)
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
