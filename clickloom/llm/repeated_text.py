@@ -27,7 +27,8 @@ from clickloom.llm.words import BASE, INVERSE, powers, mix, parts, text_bytes
 from clickloom.session import materialize
 
 LENGTH, SHORT, CELL = 400, 32, 100
-_PLACE_BITS = 28
+#: Enough for any place in one string; names that agree in the bits left are ordered by place.
+_PLACE_BITS = 31
 
 
 class Names:
@@ -122,6 +123,8 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     """Runs of places (``id``, ``first``, ``places``) at which strings of ``LENGTH`` bytes begin that also begin elsewhere."""
     every = materialize(_all_cells(docs), "cells")
     cores = every.groupBy("core").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("mixed")).filter("n > 1").drop("n")
+    # Written first, so that the join below can be split at run time where many cells share a core.
+    cores = materialize(cores, "shared-cores")
     shared = materialize(every.join(cores, "core").drop("core"), "shared-cells")
     mixed = shared.filter("mixed")
     wholes = mixed.groupBy("whole").agg(F.count("*").alias("n"), F.min(F.struct("id", "first", "places")).alias("one"))
