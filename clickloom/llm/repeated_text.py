@@ -132,7 +132,9 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     named = materialize(_place_names(docs.select("doc_id", "text"), wholes.select("one.*", "whole")), "place-names")
     again = named.groupBy("name").count().filter("count > 1").select("name")
     steps = named.join(again, "name").groupBy("whole").agg(F.collect_set("step").alias("steps"))
-    ends = mixed.join(wholes.filter("n = 1").select("whole"), "whole").join(steps, "whole")
+    # Written for the same reason: cells found as a whole elsewhere can be many, and meet this table too.
+    steps = materialize(steps.join(wholes.filter("n = 1").select("whole"), "whole"), "repeated-steps")
+    ends = mixed.join(steps, "whole")
     full = shared.filter("not mixed").unionByName(mixed.join(wholes.filter("n > 1").select("whole"), "whole"))
     return full.select("id", "first", "places").unionAll(ends.select("id", F.explode(F.transform("steps", lambda s: F.col("first") + s)).alias("first"), F.lit(1).alias("places")))
 
