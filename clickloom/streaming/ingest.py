@@ -229,10 +229,12 @@ def keep_launch_counts(
 
     Counts only grow, so an hour's largest ones are its latest. A batch that is run
     again after a failure writes the same counts again, which changes nothing.
+    The changed hours are sent to one file; they are still counted in a task for each
+    partition of the state, as one task for all would hold the memory of all.
     """
     writer = (
         counts.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _: changed.coalesce(1).write.mode("append").parquet(path))
+        .foreachBatch(lambda changed, _: changed.repartition(1).write.mode("append").parquet(path))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger, available_now)

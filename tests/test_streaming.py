@@ -113,6 +113,19 @@ def test_launch_counts_in_any_order_and_across_restarts(spark, odd_dir, order):
     assert want.count() > 0 and _same(I.read_launch_counts(spark, f"{root}/counts"), want)
 
 
+def test_launches_are_counted_in_a_task_for_each_state_partition(spark, odd_dir):
+    root = work_dir(spark, "test_launch_tasks")
+    counts = I.launches_by_hour(I.ingest_stream(I.read_feed_stream(spark, inputs.feed_stream_path(odd_dir))))
+    query = I.keep_launch_counts(counts, f"{root}/counts", f"{root}/ckpt", available_now=True)
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {s for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds}
+    tasks = [tracker.getStageInfo(s).numTasks for s in stages]
+    # One stage finds repeated records, the next one counts.
+    assert tasks.count(int(spark.conf.get("spark.sql.shuffle.partitions"))) == 2
+    assert len(spark.read.parquet(f"{root}/counts").inputFiles()) == 1
+
+
 def test_state_stays_small_and_late_records_are_kept(spark):
     root = work_dir(spark, "test_state")
     rows = spark.range(200_000).select(F.lit(0).alias("feed_partition"), F.col("id").alias("record_offset"))
