event_lines_pack: parse each log line once and write each event once

Symptom: Packing events into lines took 1121 s of JVM CPU and 33 s of garbage collection for each GB of input.
Evidence: The plan parsed every line twice, looked up each of the 17 device fields twice and turned every event into text twice, as Spark computes an expression again for each place that names it. A plain zero in a line also had all its numbers marked and unmarked.
Fix: Parsing, checking and writing have projections of their own, and the device fields are read in one pass. Only numbers whose spelling would change cause marks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 851 -> 528 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 62 -> 32 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3781 -> 2002 s, shuffle 4.88 -> 4.88 GB, spill 5.19 -> 5.19 GB, read 2.48 -> 2.48 GB, longest task 110 -> 50 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 769 -> 451 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 54 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,7 +27,7 @@ _INT_TEXT_RE = r"^-?[0-9]+\z"
 MARK = "\ufdd0"
 
 # A number with a fraction, an exponent, a minus before zero or too many digits for a bigint.
-_RESPELLED_RE = r"[:,\[]\s*-?(?:0|[0-9]+[.eE]|[0-9]{18})"
+_RESPELLED_RE = r"[:,\[]\s*(?:-0|-?[0-9]+[.eE]|-?[0-9]{18})"
 # From the last number on: signs and whole strings, then the next number, if it is a valid value.
 _NUMBER_RE = (
     r"\G((?:[^\"0-9-]++|\"(?:[^\"\\]++|\\.)*+\")*+)"
@@ -41,21 +41,28 @@ def mark_numbers(text: Column) -> Column:
     return F.when(text.rlike(_RESPELLED_RE), F.regexp_replace(text, _NUMBER_RE, f'$1"{MARK}$2"')).otherwise(text)
 
 
-def _unmarked(text: Column) -> Column:
+def unmarked(text: Column) -> Column:
     """Text read from a variant: a marked number, or the JSON text of an object or array holding some."""
     return F.when(text.contains(MARK), F.replace(F.regexp_replace(text, _MARKED_RE, "$1"), F.lit(MARK), F.lit(""))).otherwise(text)
 
 
-def parse(text: Column) -> Column:
-    """JSON text as a variant; null when the text is not exactly one valid JSON value.
+def framed(text: Column) -> Column:
+    """JSON text as the first element of an array variant whose second element is a hash of the text."""
+    return F.try_parse_json(F.concat(F.lit("["), mark_numbers(text), F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def unframed(frame: Column, text: Column) -> Column:
+    """The value of ``text`` from its ``framed`` variant; null when the text is not exactly one valid JSON value.
 
-    The text is parsed as the first element of an array whose second element
-    is a hash of the text. Anything after the first value (a second object,
-    stray characters) breaks the array or moves the hash, which gives null.
+    Anything after the first value (a second object, stray characters) breaks
+    the array or moves the hash, which gives null.
     """
-    mark = F.xxhash64(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), mark_numbers(text), F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(framed, "$[1]", "bigint") == mark, F.try_variant_get(framed, "$[0]", "variant"))
+    return F.when(F.try_variant_get(frame, "$[1]", "bigint") == F.xxhash64(text), F.try_variant_get(frame, "$[0]", "variant"))
+
+
+def parse(text: Column) -> Column:
+    """JSON text as a variant; null when the text is not exactly one valid JSON value."""
+    return unframed(framed(text), text)
 
 
 def _path(key: str) -> str:
@@ -69,7 +76,7 @@ def member(v: Column, key: str) -> Column:
 
 def member_text(v: Column, key: str) -> Column:
     """Text of ``v[key]``; null when ``v`` is no object, the key is absent or null."""
-    return _unmarked(F.try_variant_get(v, _path(key), "string"))
+    return unmarked(F.try_variant_get(v, _path(key), "string"))
 
 
 def has_member(v: Column, key: str) -> Column:
@@ -96,7 +103,13 @@ def member_is_object(v: Column, key: str) -> Column:
 
 def nested_text(v: Column, key: str, field: str) -> Column:
     """Text of ``v[key][field]`` read with one path lookup."""
-    return _unmarked(F.try_variant_get(v, _path(key) + _path(field)[1:], "string"))
+    return unmarked(F.try_variant_get(v, _path(key) + _path(field)[1:], "string"))
+
+
+def marked_texts(v: Column, key: str, fields: list[str]) -> Column:
+    """The texts of ``v[key]``'s ``fields`` as a struct read in one pass over the object; numbers may be marked."""
+    names = ["`" + f.replace("`", "``") + "`" for f in dict.fromkeys(fields)]
+    return F.try_variant_get(v, _path(key), f"struct<{','.join(f'{n}:string' for n in names)}>")
 
 
 def as_array(v: Column) -> Column:
@@ -104,6 +117,11 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
+def marked_json_text(v: Column) -> Column:
+    """JSON text of a variant, in which numbers may be marked; null for SQL null and for JSON null."""
+    return F.when(~F.is_variant_null(v), F.to_json(v))
+
+
 def to_json_text(v: Column) -> Column:
     """JSON text of a variant; null for SQL null and for JSON null."""
-    return F.when(~F.is_variant_null(v), _unmarked(F.to_json(v)))
+    return unmarked(marked_json_text(v))

@@ -13,6 +13,8 @@ Each JSON text is parsed once into a VARIANT and read from there.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ from clickloom.functions.lines import (
 from clickloom.schemas import COMMON_FIELDS, EVENT_PAYLOADS, START_FIELDS
 
 _V = "__v"
+_T = "__t"
 _E = "__e"
 
 
@@ -66,6 +69,17 @@ def route_logs(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.withColumn("topic", topic_of(F.col(line)))
 
 
+def _in_steps(df: DataFrame, name: str, *steps: Callable[[Column], Column]) -> DataFrame:
+    """Column ``name`` of ``df`` put through ``steps``, each in a projection of its own.
+
+    A step may name its input several times. Within one expression, Spark would
+    compute that input again for each time; from its own projection it is read.
+    """
+    for step in steps:
+        df = df.withColumn(name, step(F.col(name)))
+    return df
+
+
 def keep_rows(df: DataFrame, keep: Column, columns: list[Column]) -> DataFrame:
     """Project ``columns`` on the rows where ``keep`` holds, in one pass.
 
@@ -84,20 +98,15 @@ def _event_records(lines: DataFrame, line: str, keys: list[str]) -> DataFrame:
     ``server_time`` and the parsed envelope in a hidden variant column.
     """
     server_time, body = split_event_line(F.col(line))
-    parsed = lines.select(
-        *_others(lines, line), server_time.alias("server_time"), J.parse(body).alias(_V)
-    )
+    keys = [k.strip() for k in keys]
+    others = _others(lines, line)
+    split = lines.select(*others, server_time.alias("server_time"), body.alias(_T))
+    framed = split.withColumn(_V, J.framed(F.col(_T)))
+    parsed = framed.select(*others, "server_time", J.unframed(F.col(_V), F.col(_T)).alias(_V))
     v = F.col(_V)
-    return keep_rows(
-        parsed,
-        J.member_is_object(v, "cm"),
-        [
-            *[F.col(c) for c in _others(parsed, "server_time", _V)],
-            *[J.nested_text(v, "cm", k.strip()).alias(k.strip()) for k in keys],
-            F.col("server_time"),
-            v,
-        ],
-    )
+    kept = keep_rows(parsed, J.member_is_object(v, "cm"), [F.col(c) for c in parsed.columns])
+    read = kept.withColumn(_T, J.marked_texts(v, "cm", keys))
+    return read.select(*others, *[J.unmarked(F.col(_T)[k]).alias(k) for k in keys], "server_time", _V)
 
 
 def parse_event_logs(
@@ -150,8 +159,8 @@ def flatten_event_logs(lines: DataFrame, line: str = "line") -> DataFrame:
     column round trip through text.
     """
     rec = _event_records(lines, line, COMMON_FIELDS)
-    flat = _explode(rec, J.member(F.col(_V), "et"), [_V])
-    return flat.select(*_others(flat, _E), J.to_json_text(F.col(_E)).alias("event_json"))
+    flat = _explode(rec, J.member(F.col(_V), "et"), [_V]).withColumnRenamed(_E, "event_json")
+    return _in_steps(flat, "event_json", J.marked_json_text, J.unmarked)
 
 
 def event_times(lines: DataFrame, line: str = "line") -> DataFrame:

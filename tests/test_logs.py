@@ -80,3 +80,22 @@ def test_pipe_inside_an_event_survives_packing(spark):
     flat = L.flatten_event_logs(spark.createDataFrame([("2025-06-01", line)], "dt string, line string"))
     again = L.flatten_event_logs(L.pack_event_lines(flat))
     assert [r.content for r in L.event_table(again, "comment").collect()] == ["a|b"]
+
+
+def test_odd_device_fields_and_events_come_back_as_written(spark):
+    # Made-up lines with odd field values, a zero, a repeated line and a null one.
+    line = (
+        '1704067200000|{"cm":{"mid":0,"MID":"x","uid":null,"vc":"","vn":[1,{"b":2.0}],"l":true,"extra":"y"},'
+        '"et":[{"en":7,"n":0},{"en":null},{"en":{"a":-0}},[1],null]}'
+    )
+    lines = spark.createDataFrame([("d", line), ("d", line), ("d", None), ("d", '1|{"cm":[],"et":[{"en":"a"}]}')], "dt string, line string")
+    base = L.parse_event_logs(lines).collect()
+    assert [(r.mid, r.uid, r.vc, r.vn, r.l, r.sr) for r in base] == [("0", None, "", '[1,{"b":2.0}]', "true", None)] * 2
+    assert {r.et for r in base} == {'[{"en":7,"n":0},{"en":null},{"en":{"a":-0}},[1],null]'}
+    events = sorted((r.event_name, r.event_json) for r in L.flatten_event_logs(lines).collect())
+    assert events == [("7", '{"en":7,"n":0}')] * 2 + [('{"a":-0}', '{"en":{"a":-0}}')] * 2
+
+
+def test_flattening_parses_a_line_once_and_writes_an_event_once(spark, sf001):
+    plan = L.flatten_event_logs(inputs.event_lines(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("parseJson"), plan.count("StructsToJsonEvaluator")) == (1, 1)
