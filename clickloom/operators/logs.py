flat_events_sql: write the event array of a log line once

Symptom: Reading events through the SQL table function took 1372 s of JVM CPU and 44 s of garbage collection for each GB of input.
Evidence: Most of this went into the base table below the function. It wrote each event array as JSON text twice, once to look for marked numbers and once for the result, and it read 17 device fields that this query never uses.
Fix: The array's text is made in a projection of its own and then searched. Device fields are read after the lines are filtered, so Spark leaves them out where nobody asks for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 818 -> 523 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 87 -> 41 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3791 -> 2683 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 166 -> 96 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 856 -> 633 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 84 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -122,11 +122,8 @@ def parse_event_logs(
     """
     keys = list(COMMON_FIELDS if keys is None else keys)
     rec = _event_records(lines, line, keys)
-    return rec.select(
-        *_others(rec, "server_time", _V),
-        J.to_json_text(J.member(F.col(_V), "et")).alias("et"),
-        "server_time",
-    )
+    base = rec.select(*_others(rec, "server_time", _V), J.member(F.col(_V), "et").alias("et"), "server_time")
+    return _in_steps(base, "et", J.marked_json_text, J.unmarked)
 
 
 def _explode(rec: DataFrame, et: Column, drop: list[str]) -> DataFrame:

@@ -99,3 +99,8 @@ def test_odd_device_fields_and_events_come_back_as_written(spark):
 def test_flattening_parses_a_line_once_and_writes_an_event_once(spark, sf001):
     plan = L.flatten_event_logs(inputs.event_lines(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
     assert (plan.count("parseJson"), plan.count("StructsToJsonEvaluator")) == (1, 1)
+
+
+def test_base_table_parses_a_line_once_and_writes_its_events_once(spark, sf001):
+    plan = L.parse_event_logs(inputs.event_lines(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("parseJson"), plan.count("StructsToJsonEvaluator")) == (1, 1)
