op3_secret_scan: search each text once for a format and cut it only if it has matches

Symptom: Scanning documents for secrets took 736 s of JVM CPU for each GB of text.
Evidence: Regular expressions took two thirds of the sampled time. Each of the four patterns went over every text twice, once for the matches and once for their places, though few texts have any. The pattern for long strings also started anew at every letter of a word.
Fix: The matches are found first, in a projection of their own, and only texts with matches are cut to find the places. Long strings are tried only where a run of characters begins, and names like "password" only at their first letters.
Effect: at 0.6 GB of input CPU 737 -> 487 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 47 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5090 -> 2391 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 92 -> 39 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 352 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -33,12 +33,14 @@ from pyspark.sql import functions as F
 from clickloom.llm.tables import read_table
 from clickloom.session import materialize
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# The names are only compared at letters with which one of them begins.
+ASSIGNMENT = r"""(?i)(?=[apst])(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Pattern of each known format, in the order in which they are listed. The value of an assignment is
 #: measured afterwards: a short one still takes up its text.
 FORMATS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}"}
 LEAST_VALUE = 12
-UNBROKEN = "[A-Za-z0-9+/_=-]{20,}"
+# A match takes up its whole run of characters, so the search can pass over places inside a run.
+UNBROKEN = "(?<![a-zA-Z0-9+/_=-])[a-zA-Z0-9+/_=-]{20,}"
 
 FALSE_RATE = 0.01
 #: Lengths from which a new class begins.
@@ -56,27 +58,33 @@ LOWER_CASE, UPPER_CASE, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOP
 PIECE = 4096
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches of ``pattern``, left to right, as ``start``, ``end`` (in characters, end exclusive) and ``text``.
+def hits(text: Column, pattern: str) -> Column:
+    """The texts of all matches of ``pattern``, left to right."""
+    return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
-    The texts between the matches give their places.
+
+def matches(text: Column, pattern: str, found: Column) -> Column:
+    """The matches of ``pattern``, whose ``hits`` are ``found``, as ``start``, ``end`` (in characters, end exclusive) and ``text``.
+
+    The texts between the matches give their places. Most texts have no match and are not cut for them.
     """
     between = F.transform(F.split(text, pattern, -1), F.length)
-    pairs = F.zip_with(between, F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
+    pairs = F.zip_with(between, found, lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
     empty = F.array().cast("array<struct<start:int,end:int,text:string>>")
 
-    def add(found: Column, pair: Column) -> Column:
-        start = found["at"] + pair["gap"]
+    def add(placed: Column, pair: Column) -> Column:
+        start = placed["at"] + pair["gap"]
         end = start + F.length(pair["hit"])
         hit = F.array(F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("text")))
-        return F.struct(end.alias("at"), F.concat(found["out"], hit).alias("out"))
+        return F.struct(end.alias("at"), F.concat(placed["out"], hit).alias("out"))
 
-    return F.aggregate(F.filter(pairs, lambda p: p["hit"].isNotNull()), F.struct(F.lit(0).alias("at"), empty.alias("out")), add, lambda found: found["out"])
+    placed = F.aggregate(F.filter(pairs, lambda p: p["hit"].isNotNull()), F.struct(F.lit(0).alias("at"), empty.alias("out")), add, lambda placed: placed["out"])
+    return F.when(F.size(found) > 0, placed).otherwise(empty)
 
 
 def known_spans(text: Column) -> dict[str, Column]:
-    """The spans of each known format that are long enough; an assignment is measured by its value."""
-    spans = {kind: matches(text, pattern) for kind, pattern in FORMATS.items()}
+    """The spans of each known format that are long enough, from columns with its ``hits``; an assignment is measured by its value."""
+    spans = {kind: matches(text, pattern, F.col(kind)) for kind, pattern in FORMATS.items()}
     spans["assign"] = F.filter(spans["assign"], lambda m: F.length(F.regexp_extract(m["text"], ASSIGNMENT, 2)) >= LEAST_VALUE)
     return spans
 
@@ -199,7 +207,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     tested = lambda spans: F.transform(
         measured(spans), lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["length_class"].alias("length_class"), _step(text_likeness(s["figures"])).alias("step"))
     )
-    scanned = docs.select("doc_id", *[bare(c).alias(k) for k, c in known_spans(text).items()], tested(matches(text, UNBROKEN)).alias("candidates"))
+    searched = docs.select("doc_id", text.alias("text"), *[hits(text, p).alias(k) for k, p in FORMATS.items()], hits(text, UNBROKEN).alias("unbroken"))
+    known, unbroken = known_spans(F.col("text")), matches(F.col("text"), UNBROKEN, F.col("unbroken"))
+    scanned = searched.select("doc_id", *[bare(c).alias(k) for k, c in known.items()], tested(unbroken).alias("candidates"))
     scanned = materialize(scanned, "secret-spans")
     limits = discovery_limits(scanned.select(F.explode("candidates").alias("c")).select("c.length_class", "c.step"))
     known = F.concat(*[F.col(k) for k in FORMATS])

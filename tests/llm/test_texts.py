@@ -10,6 +10,7 @@ from string import ascii_letters, ascii_uppercase, digits
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from clickloom.llm import decontamination, near_duplicates, repeated_text, secrets, token_counts
@@ -137,3 +138,22 @@ def test_short_random_strings_are_found_among_ordinary_ones(spark):
     shown = {texts[r.doc_id][a:b] for r in found for a, b in r["random"]}
     assert not shown & set(ordinary)
     assert len(shown & set(keys)) >= 0.98 * len(keys)
+
+
+def test_places_of_long_strings_in_odd_texts(spark):
+    # All strings here are made up for the test.
+    run = "aB3/" * 6
+    texts = [run, f"é{run}😀{run}x é", f"{run[:19]} {run[:20]}", f"{run}.{run}\n{run}", "", None, "no long string", f"AKIA{'Z9' * 8}{run} aPi_KEY= '{run}' stoken:{run}"]
+    docs = spark.createDataFrame(list(enumerate(texts)) + [(0, run)], "doc_id long, text string")
+    kinds = {"assign": secrets.ASSIGNMENT, "access": "AKIA[A-Z0-9]{14,}", "unbroken": "[A-Za-z0-9+/_=-]{20,}"}
+    patterns = {**secrets.FORMATS, "unbroken": secrets.UNBROKEN}
+    searched = docs.select("doc_id", "text", *[secrets.hits(F.coalesce("text", F.lit("")), patterns[k]).alias(k) for k in kinds])
+    for r in searched.select("doc_id", *[secrets.matches(F.coalesce("text", F.lit("")), patterns[k], F.col(k)).alias(k) for k in kinds]).collect():
+        for kind, plain in kinds.items():
+            assert [tuple(m) for m in r[kind]] == [(*m.span(), m[0]) for m in re.finditer(plain, texts[r.doc_id] or "", re.ASCII)]
+
+
+def test_texts_without_matches_are_not_cut(spark):
+    # An incomplete pattern fails as soon as a text is cut by it.
+    docs = spark.createDataFrame([("some text", [])], "text string, found array<string>")
+    assert docs.select(secrets.matches(F.col("text"), "(", F.col("found")).alias("m")).first().m == []
